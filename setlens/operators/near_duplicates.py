@@ -3,13 +3,15 @@
 1. Texts are normalised (lower case, punctuation removed, spaces collapsed)
    and exact copies are grouped by a hash of the normal form first, so a spam
    text repeated by thousands of rows is one text from then on.
-2. Each distinct text's word shingles get a wide MinHash signature computed in
-   the row (no shuffle), and LSH bands propose candidate pairs.
-3. Within an LSH bucket every text is paired with the bucket's smallest text
-   only, so a crowded bucket costs linear, not quadratic, work; the many bands
-   still join near copies that miss one link.
-4. Candidates are verified by exact shingle Jaccard similarity, and connected
-   components of the verified pairs form the groups.
+2. Each distinct text becomes (text, shingle) rows of word 3-grams; a wide
+   MinHash signature per text is one aggregation over those rows, with every
+   slot a compiled ``xxhash64`` column.
+3. LSH bands propose candidates. Within a bucket every text is paired with the
+   bucket's smallest text only, so a crowded bucket costs linear, not
+   quadratic, work; the many bands still link near copies that miss one pair.
+4. Candidates are verified by exact shingle Jaccard similarity, counted by
+   joining the shingle rows, and connected components of the verified pairs
+   form the groups.
 
 The whole text is shingled; nothing is truncated.
 """
@@ -21,6 +23,9 @@ from pyspark.sql import functions as F
 
 from setlens.functions.hashing import wide_family
 from setlens.operators.components import connected_components
+from setlens.operators.minhash import minhash_signatures
+from setlens.operators.similarity import lsh_buckets
+from setlens.partitioning import spread
 
 SHINGLE_WORDS = 3
 MIN_SIMILARITY = 0.7
@@ -35,8 +40,15 @@ def normal_form(text):
 
 
 def shingles(words, k: int = SHINGLE_WORDS):
+    """Distinct word ``k``-grams of a word array; a shorter text is one shingle.
+
+    ``words`` should be a column reference: the lambda reads it once per
+    position, so an expression there would be recomputed for every shingle.
+    """
     n = F.size(words)
-    grams = F.transform(F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1))), lambda i: F.array_join(F.slice(words, i, k), " "))
+    grams = F.transform(
+        F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1))), lambda i: F.array_join(F.slice(words, i, k), " ")
+    )
     return F.array_distinct(F.when(n == 0, F.array().cast("array<string>")).otherwise(grams))
 
 
@@ -47,36 +59,39 @@ def near_duplicate_groups(
 
     ``group_id`` is the smallest key in the group.
     """
-    normal = df.select(key, normal_form(F.col(text)).alias("_t")).where(F.col("_t") != "")
+    normal = spread(df.select(key, text)).select(key, normal_form(F.col(text)).alias("_t")).where(F.col("_t") != "")
     normal = normal.withColumn("_h", F.xxhash64("_t"))
     reps = normal.groupBy("_h").agg(F.min(key).alias("_rep"), F.first("_t").alias("_t"))
-    fam = wide_family(bands * rows, seed=11)
-    sh = reps.select("_rep", shingles(F.split("_t", " ")).alias("_sh"))
-    def slot_min(i: int):
-        return F.array_min(F.transform("_sh", lambda s: fam.slot(i, s)))
-
-    sig = sh.select("_rep", "_sh", F.array(*[slot_min(i) for i in range(fam.n_slots)]).alias("_sig"))
-    keyed = sig.select(
-        "_rep",
-        F.posexplode(F.array(*[F.xxhash64(F.slice("_sig", b * rows + 1, rows)) for b in range(bands)])).alias("_band", "_key"),
-    )
+    words = reps.select("_rep", F.split("_t", " ").alias("_w"))
+    sh = words.select("_rep", F.explode(shingles(F.col("_w"))).alias("_s"))
+    sizes = sh.groupBy("_rep").agg(F.count(F.lit(1)).alias("_n"))
+    sigs = minhash_signatures(sh, "_rep", "_s", wide_family(bands * rows, seed=11))
+    keyed = lsh_buckets(sigs, "_rep", bands, rows)
     heads = keyed.groupBy("_band", "_key").agg(F.min("_rep").alias("_head"))
-    cand = keyed.join(heads, ["_band", "_key"]).where(F.col("_rep") != F.col("_head")).select(
-        F.col("_head").alias("src"), F.col("_rep").alias("dst")
-    ).distinct()
-    a = sh.select(F.col("_rep").alias("src"), F.col("_sh").alias("_a"))
-    b = sh.select(F.col("_rep").alias("dst"), F.col("_sh").alias("_b"))
-    common = F.size(F.array_intersect("_a", "_b"))
-    union = F.size(F.array_union("_a", "_b"))
+    cand = (
+        keyed.join(heads, ["_band", "_key"])
+        .where(F.col("_rep") != F.col("_head"))
+        .select(F.col("_head").alias("src"), F.col("_rep").alias("dst"))
+        .distinct()
+    )
+    common = (
+        cand.join(sh.withColumnRenamed("_rep", "src"), "src")
+        .join(sh.withColumnRenamed("_rep", "dst"), ["dst", "_s"])
+        .groupBy("src", "dst")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
     verified = (
-        cand.join(a, "src").join(b, "dst").where(common.cast("double") >= F.lit(min_similarity) * union.cast("double"))
-    ).select("src", "dst")
+        common.join(sizes.select(F.col("_rep").alias("src"), F.col("_n").alias("_ns")), "src")
+        .join(sizes.select(F.col("_rep").alias("dst"), F.col("_n").alias("_nd")), "dst")
+        .where(F.col("_c").cast("double") >= F.lit(min_similarity) * (F.col("_ns") + F.col("_nd") - F.col("_c")))
+        .select("src", "dst")
+    )
     comps = connected_components(verified)
     rep_group = reps.select("_rep", "_h").join(comps.withColumnRenamed("node", "_rep"), "_rep", "left").select(
         "_h", F.coalesce("component", "_rep").alias("_g")
     )
     members = normal.join(rep_group, "_h").select(key, "_g")
-    groups = sized.groupBy("_g").agg(F.min(key).alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+    groups = members.groupBy("_g").agg(F.min(key).alias("group_id"), F.count(F.lit(1)).alias("group_size"))
     return (
         members.join(groups, "_g")
         .where(F.col("group_size") >= 2)

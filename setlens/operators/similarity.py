@@ -151,21 +151,28 @@ def top_neighbors(
     )
 
 
-def lsh_candidate_pairs(
-    signatures: DataFrame, item: str, bands: int, rows: int, signature: str = "signature"
-) -> DataFrame:
-    """``artist_a, artist_b``: items that agree on all slots of at least one band.
+def lsh_buckets(signatures: DataFrame, item: str, bands: int, rows: int, signature: str = "signature") -> DataFrame:
+    """``item, _band, _key``: each item's bucket in every band.
 
-    Each item is keyed by (band, hash of the band's slot values); items with
-    the same key are joined on it. Two sets at Jaccard similarity ``s`` become
-    candidates with probability ``1 - (1 - s^rows)^bands``.
+    A band is ``rows`` consecutive slots and its key a hash of their values.
     """
-    keyed = signatures.select(
+    return signatures.select(
         item,
         F.posexplode(
             F.array(*[F.xxhash64(F.slice(signature, b * rows + 1, rows)) for b in range(bands)])
         ).alias("_band", "_key"),
     )
+
+
+def lsh_candidate_pairs(
+    signatures: DataFrame, item: str, bands: int, rows: int, signature: str = "signature"
+) -> DataFrame:
+    """``artist_a, artist_b``: items that agree on all slots of at least one band.
+
+    Items with the same (band, key) are joined on it. Two sets at Jaccard
+    similarity ``s`` become candidates with probability ``1 - (1 - s^rows)^bands``.
+    """
+    keyed = lsh_buckets(signatures, item, bands, rows, signature)
     l = keyed.select(F.col(item).alias("artist_a"), "_band", "_key")
     r = keyed.select(F.col(item).alias("artist_b"), "_band", "_key")
     return (

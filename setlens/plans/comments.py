@@ -23,21 +23,38 @@ def shout_lines(spark: SparkSession, folder: str) -> DataFrame:
     return text.lines(shouts(spark, folder), "shout_id", "body")
 
 
+SHOUT_LINES_SQL = r"""SELECT shout_id, unnest(range(1, len(l) + 1))::BIGINT AS line_no, unnest(l) AS line FROM
+ (SELECT shout_id, CASE WHEN body = '' THEN []::VARCHAR[]
+   ELSE regexp_split_to_array(regexp_replace(body, '(\r\n|\n|\r)$', ''), '\r\n|\n|\r') END AS l FROM shouts)"""
+
+
 def shout_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """``shout_id, line_no, token_no, token``: lines split at single spaces."""
     return text.tokens(shout_lines(spark, folder), ("shout_id", "line_no"))
 
 
+SHOUT_TOKENS_SQL = f"""SELECT shout_id, line_no, unnest(range(1, len(t) + 1))::BIGINT AS token_no, unnest(t) AS token FROM
+ (SELECT shout_id, line_no, CASE WHEN line = '' THEN ['']
+   WHEN regexp_replace(line, ' +$', '') = '' THEN []::VARCHAR[]
+   ELSE string_split(regexp_replace(line, ' +$', ''), ' ') END AS t FROM ({SHOUT_LINES_SQL}))"""
+
+
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``word, n`` over all comment bodies."""
     return text.text_word_counts(shouts(spark, folder), "body")
 
 
+WORD_COUNTS_SQL = f"SELECT token AS word, count(*)::BIGINT AS n FROM ({SHOUT_TOKENS_SQL}) GROUP BY token"
+
+
 def vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     """One row: the number of distinct tokens."""
     return text.vocabulary_size(word_counts(spark, folder))
 
 
+VOCABULARY_SIZE_SQL = f"SELECT count(*)::BIGINT AS n_words FROM ({WORD_COUNTS_SQL})"
+
+
 def run_word_count_job(spark: SparkSession, texts: DataFrame, column: str, out: str) -> JobRun:
     """Word counts of a text column, written as ``(word,n)`` lines.
 
@@ -57,6 +74,9 @@ def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_word_count_job(spark, shouts(spark, folder), "body", new_run_dir(spark, "word_count_job")).result
 
 
+WORD_COUNT_JOB_SQL = WORD_COUNTS_SQL
+
+
 def near_duplicate_shouts(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of comment bodies that are exact or near copies of each other."""
     return near_duplicate_groups(shouts(spark, folder), "shout_id", "body")
