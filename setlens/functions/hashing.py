@@ -31,9 +31,6 @@ COMPAT_OFFSETS = (73, 79, 83, 89, 97, 101, 103, 107, 109, 113, 127, 131, 137, 13
 COMPAT_PRIME = 1009
 COMPAT_RANGE = 1000
 
-INT_MIN = -(2**31)
-
-
 def java_string_hash(member: Column) -> Column:
     """Java's ``String.hashCode`` of the member text, as INT.
 
@@ -64,10 +61,12 @@ def compat_base(member: Column) -> Column:
     """``x``: the absolute value of the Java hash, widened to BIGINT.
 
     Java's ``Math.abs`` leaves ``Integer.MIN_VALUE`` unchanged, so that one
-    hash stays at -2^31 and its slot values come out negative.
+    hash stays at -2^31 and its slot values come out negative. Folding
+    ``|h|`` into the signed 32-bit range does exactly that while naming the
+    hash once, so it is computed once per row.
     """
-    h = java_string_hash(member).cast("bigint")
-    return F.when(h == INT_MIN, h).otherwise(F.abs(h))
+    a = F.abs(java_string_hash(member).cast("bigint"))
+    return (a + 2**31) % 2**32 - 2**31
 
 
 def compat_slot(i: int, x: Column) -> Column:
@@ -103,16 +102,6 @@ class HashFamily:
     def slots(self, base: Column) -> list[Column]:
         return [self.slot(i, base) for i in range(self.n_slots)]
 
-    def values(self, member: Column) -> Column:
-        """All slot values of one member as ARRAY<BIGINT>, in slot order."""
-        if self.name == "compat":
-            # Compute x once, then the slots from it.
-            return F.transform(
-                F.array(compat_base(member)),
-                lambda x: F.array(*self.slots(x)),
-            )[0]
-        return F.array(*self.slots(member.cast("string")))
-
     @property
     def metadata(self) -> dict:
         return {"setlens.family": self.name, "setlens.slots": self.n_slots, "setlens.seed": self.seed}

@@ -60,11 +60,11 @@ def shortest_double_text(value: Column) -> Column:
     The layout is Java's: at least one digit after the point, and exponent
     form (``1.0E-4``) below 10^-3 or from 10^7 on. The JVM's own conversion is
     not always shortest before Java 19 (1e23 prints as ``9.999999999999999E22``),
-    so the digits are found by trying 1 to 17 of them and keeping the first
+    so the digits are found by trying ever more of them and keeping the first
     candidate that parses back exactly.
     """
     mag = F.abs(value)
-    plain = [F.format_string(f"%.{k}f", value) for k in range(1, 18)]
+    plain = [F.format_string(f"%.{k}f", value) for k in range(1, 21)]
     sci_raw = [F.format_string(f"%.{k}e", value) for k in range(1, 18)]
     sci = [
         F.concat(

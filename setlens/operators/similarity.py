@@ -20,8 +20,10 @@ MAX_BROADCAST_ITEMS = 200_000
 def target_signature(signatures: DataFrame, item: str, target: str, signature: str = "signature") -> list[int]:
     """The target's signature, fetched to the driver.
 
-    A signature has a fixed number of slots whatever the data size, and the
-    filter on the grouping key is pushed below the aggregate into the scan.
+    A signature has a fixed number of slots whatever the data size. Pass
+    signatures of the target's rows only (filter the edges first): the hash
+    projection is opaque to the optimizer, so a filter on the finished
+    signatures would not reach the scan.
     """
     row = signatures.where(F.col(item) == F.lit(target)).select(signature).first()
     if row is None or row[0] is None:
@@ -35,10 +37,14 @@ def _n_slots(signatures: DataFrame, signature: str, fallback: int) -> int:
 
 
 def signature_distance_to_target(
-    signatures: DataFrame, item: str, target: str, signature: str = "signature"
+    signatures: DataFrame, item: str, target: str, signature: str = "signature", target_signatures: DataFrame | None = None
 ) -> DataFrame:
-    """``item, distance``: estimated distance from every item to the target."""
-    t = target_signature(signatures, item, target, signature)
+    """``item, distance``: estimated distance from every item to the target.
+
+    ``target_signatures`` may hold just the target's signature, computed from
+    its own rows, so that fetching it reads only those rows.
+    """
+    t = target_signature(signatures if target_signatures is None else target_signatures, item, target, signature)
     n = _n_slots(signatures, signature, len(t))
     return signatures.select(item, signature_distance(F.col(signature), literal_signature(t), n).alias("distance"))
 

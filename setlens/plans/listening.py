@@ -140,9 +140,16 @@ def signatures_from_listener_sets(spark: SparkSession, folder: str) -> DataFrame
 SIGNATURES_FROM_LISTENER_SETS_SQL = ARTIST_SIGNATURES_SQL
 
 
+def _target_signatures(edges: DataFrame, item: str, member: str, target: str, family=COMPAT) -> DataFrame:
+    """Signatures of the target's rows only, read with the filter pushed to the scan."""
+    return minhash.minhash_signatures(edges.where(F.col(item) == F.lit(target)), item, member, family)
+
+
 def minhash_distance_to_target(spark: SparkSession, folder: str, target: str = TARGET_ARTIST) -> DataFrame:
     """Estimated distance 1 - equal slots / 20 from every artist to the target."""
-    return similarity.signature_distance_to_target(artist_signatures(spark, folder), ITEM, target)
+    return similarity.signature_distance_to_target(
+        artist_signatures(spark, folder), ITEM, target, target_signatures=_target_signatures(plays(spark, folder), ITEM, MEMBER, target)
+    )
 
 
 MINHASH_DISTANCE_TO_TARGET_SQL = "SELECT * FROM " + sql.minhash_to_target_sql("listens", ITEM, MEMBER, TARGET_ARTIST)
@@ -159,7 +166,9 @@ SIMILAR_ARTISTS_MINHASH_SQL = MINHASH_DISTANCE_TO_TARGET_SQL + f" WHERE distance
 def user_minhash_distance_to_target(spark: SparkSession, folder: str, target: str = TARGET_USER) -> DataFrame:
     """Roles swapped: users' artist-name signatures against one user's."""
     sigs = minhash.minhash_signatures(plays(spark, folder), MEMBER, ITEM, COMPAT)
-    return similarity.signature_distance_to_target(sigs, MEMBER, target)
+    return similarity.signature_distance_to_target(
+        sigs, MEMBER, target, target_signatures=_target_signatures(plays(spark, folder), MEMBER, ITEM, target)
+    )
 
 
 USER_MINHASH_DISTANCE_TO_TARGET_SQL = "SELECT * FROM " + sql.minhash_to_target_sql("listens", MEMBER, ITEM, TARGET_USER)
@@ -247,5 +256,8 @@ def all_pairs_similar_artists(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_artists_wide(spark: SparkSession, folder: str, target: str = TARGET_ARTIST) -> DataFrame:
     """Estimated distance to the target with a 128-slot 64-bit family."""
-    sigs = minhash.minhash_signatures(plays(spark, folder), ITEM, MEMBER, wide_family(WIDE_SLOTS))
-    return similarity.signature_distance_to_target(sigs, ITEM, target)
+    family = wide_family(WIDE_SLOTS)
+    sigs = minhash.minhash_signatures(plays(spark, folder), ITEM, MEMBER, family)
+    return similarity.signature_distance_to_target(
+        sigs, ITEM, target, target_signatures=_target_signatures(plays(spark, folder), ITEM, MEMBER, target, family)
+    )
