@@ -11,6 +11,7 @@ from setlens.functions.hashing import HashFamily, family_of, wide_family
 from setlens.operators.counts import distinct_count, listener_counts
 from setlens.operators.minhash import minhash_signatures
 from setlens.operators.sets import TargetNotFound, distinct_edges
+from setlens.partitioning import by_key
 
 
 # Largest qualifying-item table that is broadcast to form the pair table.
@@ -89,9 +90,9 @@ def head_pair_overlaps(df: DataFrame, item: str, member: str, min_fraction: floa
     pair's sets. Pairs sharing no member come from the pair table at 1.0.
     """
     edges, heads = _heads(df, item, member, min_fraction)
-    head_edges = edges.join(heads.select(item), item, "left_semi")
-    l = head_edges.select(F.col(item).alias("artist_a"), F.col(member).alias("_m"))
-    r = head_edges.select(F.col(item).alias("artist_b"), F.col(member).alias("_m"))
+    head_edges = by_key(edges.join(heads.select(item), item, "left_semi").select(item, F.col(member).alias("_m")), "_m")
+    l = head_edges.select(F.col(item).alias("artist_a"), "_m")
+    r = head_edges.select(F.col(item).alias("artist_b"), "_m")
     common = (
         l.join(r, "_m").where(F.col("artist_a") < F.col("artist_b")).groupBy("artist_a", "artist_b").agg(
             F.count(F.lit(1)).alias("_c")
@@ -137,8 +138,10 @@ def top_neighbors(
     """
     edges, heads = _heads(df, item, member, min_fraction)
     counts = listener_counts(edges, item, member).select(F.col(item).alias("neighbor"), F.col("n_users").alias("_nn"))
-    src = edges.join(heads.select(item), item, "left_semi").select(F.col(item).alias("_src"), F.col(member).alias("_m"))
-    cand = edges.select(F.col(item).alias("neighbor"), F.col(member).alias("_m"))
+    src = by_key(
+        edges.join(heads.select(item), item, "left_semi").select(F.col(item).alias("_src"), F.col(member).alias("_m")), "_m"
+    )
+    cand = by_key(edges.select(F.col(item).alias("neighbor"), F.col(member).alias("_m")), "_m")
     common = (
         src.join(cand, "_m").where(F.col("_src") != F.col("neighbor")).groupBy("_src", "neighbor").agg(
             F.count(F.lit(1)).alias("_c")
@@ -217,10 +220,10 @@ def similar_pairs(
         .join(heads.select(F.col(item).alias("artist_b"), F.col("n_users").alias("_nb")), "artist_b")
         .where(F.least("_na", "_nb").cast("double") > F.lit(sim) * F.greatest("_na", "_nb").cast("double"))
     )
-    ea = q_edges.select(F.col(item).alias("artist_a"), F.col(member).alias("_m"))
-    eb = q_edges.select(F.col(item).alias("artist_b"), F.col(member).alias("_m"))
+    ea = by_key(q_edges.select(F.col(item).alias("artist_a"), F.col(member).alias("_m")), "artist_a")
+    eb = by_key(q_edges.select(F.col(item).alias("artist_b"), F.col(member).alias("_m")), "artist_b", "_m")
     common = (
-        sized.select("artist_a", "artist_b")
+        by_key(sized.select("artist_a", "artist_b"), "artist_a")
         .join(ea, "artist_a")
         .join(eb, ["artist_b", "_m"])
         .groupBy("artist_a", "artist_b")
