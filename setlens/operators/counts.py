@@ -30,6 +30,15 @@ def matching_event_total(df: DataFrame, item: str, text: str, out: str = "n") ->
     return df.where(F.col(item).contains(F.lit(text))).agg(F.count(F.lit(1)).alias(out))
 
 
+def distinct_total(df: DataFrame, column: str):
+    """Number of distinct non-null values of a column, as a scalar subquery.
+
+    It is planned with the query that uses it and evaluated once, so no
+    separate job or driver round trip is needed.
+    """
+    return df.where(F.col(column).isNotNull()).select(F.count_distinct(column)).scalar()
+
+
 def distinct_count(df: DataFrame, column: str) -> int:
     """Number of distinct non-null values of a column (one scalar to the driver)."""
     return df.where(F.col(column).isNotNull()).select(column).distinct().count()

@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 
 from setlens.functions.distance import jaccard_distance, literal_signature, signature_distance
 from setlens.functions.hashing import HashFamily, family_of, wide_family
-from setlens.operators.counts import distinct_count, listener_counts
+from setlens.operators.counts import distinct_total
 from setlens.operators.minhash import minhash_signatures
 from setlens.operators.sets import TargetNotFound, distinct_edges
 from setlens.partitioning import by_key
 
 
-# Largest qualifying-item table that is broadcast to form the pair table.
-MAX_BROADCAST_ITEMS = 200_000
-
-
 def target_signature(signatures: DataFrame, item: str, target: str, signature: str = "signature") -> list[int]:
     """The target's signature, fetched to the driver.
 
@@ -50,34 +46,36 @@ def signature_distance_to_target(
     return signatures.select(item, signature_distance(F.col(signature), literal_signature(t), n).alias("distance"))
 
 
-def qualifying_items(counts: DataFrame, n_members_total: int, min_fraction: float, min_members: int = 1) -> DataFrame:
+def qualifying_items(counts: DataFrame, n_members_total, min_fraction: float, min_members: int = 1) -> DataFrame:
     """Items whose distinct members number at least ``min_fraction`` of all members.
 
     The comparison is done in integers (``n * 10^6 >= fraction * 10^6 * total``)
-    so that a threshold such as 5% is exact.
+    so that a threshold such as 5% is exact. ``n_members_total`` may be a
+    number or a scalar column.
     """
     scale = 1_000_000
-    need = F.lit(int(round(min_fraction * scale))) * F.lit(n_members_total)
+    need = F.lit(int(round(min_fraction * scale))) * n_members_total
     return counts.where((F.col("n_users") * F.lit(scale) >= need) & (F.col("n_users") >= min_members))
 
 
 def _heads(df: DataFrame, item: str, member: str, min_fraction: float, min_members: int = 1):
+    """Distinct edges, every item's member count, and the qualifying items."""
     edges = distinct_edges(df, item, member)
-    total = distinct_count(edges, member)
-    counts = listener_counts(edges, item, member).select(item, "n_users")
-    return edges, qualifying_items(counts, total, min_fraction, min_members)
+    total = distinct_total(edges, member)
+    counts = edges.groupBy(item).agg(F.count(F.lit(1)).alias("n_users"))
+    return edges, counts, qualifying_items(counts, total, min_fraction, min_members)
 
 
 def _ordered_pairs(heads: DataFrame, item: str) -> DataFrame:
     """Every unordered pair of qualifying items, ``a < b`` by code point.
 
-    The pair table is the requested output itself; the qualifying set is
-    small by construction (each member needs a fixed share of all members).
+    The pair table is the requested output itself. The qualifying set is small
+    by construction (each item needs a fixed share of all members, so there
+    are at most ``1 / fraction`` times the mean items per member), and the
+    planner broadcasts it to a nested-loop join once its size is known.
     """
     a = heads.select(F.col(item).alias("artist_a"), F.col("n_users").alias("_na"))
     b = heads.select(F.col(item).alias("artist_b"), F.col("n_users").alias("_nb"))
-    if heads.count() <= MAX_BROADCAST_ITEMS:
-        b = F.broadcast(b)
     return a.join(b, F.col("artist_a") < F.col("artist_b"))
 
 
@@ -89,7 +87,7 @@ def head_pair_overlaps(df: DataFrame, item: str, member: str, min_fraction: floa
     their qualifying items squared and is never more than intersecting every
     pair's sets. Pairs sharing no member come from the pair table at 1.0.
     """
-    edges, heads = _heads(df, item, member, min_fraction)
+    edges, _, heads = _heads(df, item, member, min_fraction)
     head_edges = by_key(edges.join(heads.select(item), item, "left_semi").select(item, F.col(member).alias("_m")), "_m")
     l = head_edges.select(F.col(item).alias("artist_a"), "_m")
     r = head_edges.select(F.col(item).alias("artist_b"), "_m")
@@ -114,13 +112,11 @@ def head_pair_signature_distances(
     df: DataFrame, item: str, member: str, signatures: DataFrame, min_fraction: float = 0.05, signature: str = "signature"
 ) -> DataFrame:
     """``artist_a, artist_b, distance``: estimated distances over popular items."""
-    _, heads = _heads(df, item, member, min_fraction)
+    _, _, heads = _heads(df, item, member, min_fraction)
     n = _n_slots(signatures, signature, 20)
     hs = heads.join(signatures, item).select(item, "n_users", signature)
     a = hs.select(F.col(item).alias("artist_a"), F.col(signature).alias("_sa"))
     b = hs.select(F.col(item).alias("artist_b"), F.col(signature).alias("_sb"))
-    if heads.count() <= MAX_BROADCAST_ITEMS:
-        b = F.broadcast(b)
     return a.join(b, F.col("artist_a") < F.col("artist_b")).select(
         "artist_a", "artist_b", signature_distance(F.col("_sa"), F.col("_sb"), n).alias("distance")
     )
@@ -136,8 +132,8 @@ def top_neighbors(
     on the member. The rank filter lets Spark keep only ``k`` rows per source
     in each task before the shuffle (a window group limit).
     """
-    edges, heads = _heads(df, item, member, min_fraction)
-    counts = listener_counts(edges, item, member).select(F.col(item).alias("neighbor"), F.col("n_users").alias("_nn"))
+    edges, all_counts, heads = _heads(df, item, member, min_fraction)
+    counts = all_counts.select(F.col(item).alias("neighbor"), F.col("n_users").alias("_nn"))
     src = by_key(
         edges.join(heads.select(item), item, "left_semi").select(F.col(item).alias("_src"), F.col(member).alias("_m")), "_m"
     )
@@ -209,7 +205,7 @@ def similar_pairs(
     pair at distance 0.5 is found with probability 0.995 and one at 0.3 with
     probability above 0.9999.
     """
-    edges, heads = _heads(df, item, member, min_fraction, min_members)
+    edges, _, heads = _heads(df, item, member, min_fraction, min_members)
     family: HashFamily = wide_family(bands * rows, seed)
     q_edges = edges.join(heads.select(item), item, "left_semi")
     sigs = minhash_signatures(q_edges, item, member, family)

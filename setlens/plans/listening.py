@@ -254,6 +254,11 @@ def all_pairs_similar_artists(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def artist_signatures_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Each artist's 128-slot signature from independent 64-bit hashes."""
+    return minhash.minhash_signatures(plays(spark, folder), ITEM, MEMBER, wide_family(WIDE_SLOTS))
+
+
 def similar_artists_wide(spark: SparkSession, folder: str, target: str = TARGET_ARTIST) -> DataFrame:
     """Estimated distance to the target with a 128-slot 64-bit family."""
     family = wide_family(WIDE_SLOTS)
