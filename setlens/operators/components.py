@@ -2,8 +2,9 @@
 
 Each round gives every node the smallest label among itself and its
 neighbours; it stops when no label changes. Each round is a join and an
-aggregate, and lineage is cut every few rounds with a reliable checkpoint to
-the session's checkpoint folder, so a lost executor never replays the loop.
+aggregate. The edge list and every round's labels are saved with a reliable
+checkpoint to the session's checkpoint folder, so no round recomputes the
+edges and a lost executor never replays the loop.
 """
 
 from __future__ import annotations
@@ -18,9 +19,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     """``node, component``: the component label is the smallest node id in it."""
     spark = edges.sparkSession
     work_root(spark)
-    both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
-        edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
-    ).distinct()
+    both = (
+        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+        .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
+        .distinct()
+        .checkpoint()
+    )
     labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node")
     labels = labels.checkpoint()
     for round_no in range(max_rounds):

@@ -118,19 +118,25 @@ def recommend_from_clusters(spark: SparkSession, folder: str, k: int = 10) -> Da
     ``k + p`` most widely heard artists can reach a user who played ``p`` of
     its artists, so candidates are joined by rank with that bound, which is
     exact and keeps a large cluster from pairing every member with every user.
+    The rank filter uses the largest such bound as a literal, which lets Spark
+    keep only that many artists per cluster in each task before the shuffle.
     """
     plays = listening.plays(spark, folder)
     assigned = cluster_assignments(spark, folder).where(F.col("cluster_id").isNotNull()).select(ITEM, "cluster_id")
-    listeners = plays.groupBy(ITEM).agg(F.countDistinct(MEMBER).alias("_pop"))
-    ranked = assigned.join(listeners, ITEM).withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("cluster_id").orderBy(F.col("_pop").desc(), F.col(ITEM)))
-    )
     user_artist = plays.groupBy(MEMBER, ITEM).agg(F.count(F.lit(1)).alias("_plays"))
+    listeners = user_artist.groupBy(ITEM).agg(F.count(F.lit(1)).alias("_pop"))
     user_cluster = (
         user_artist.join(assigned, ITEM)
         .groupBy(MEMBER, "cluster_id")
         .agg(F.sum("_plays").alias("score"), F.count(F.lit(1)).alias("_played"))
     )
+    bound = (user_cluster.agg(F.max("_played")).first()[0] or 0) + k
+    by_pop = Window.partitionBy("cluster_id").orderBy(F.col("_pop").desc(), F.col(ITEM))
+    ranked = (
+        assigned.join(listeners, ITEM)
+        .withColumn("_rank", F.row_number().over(by_pop))
+        .where(F.col("_rank") <= F.lit(bound))
+    )
     cand = (
         user_cluster.join(ranked, "cluster_id")
         .where(F.col("_rank") <= F.col("_played") + F.lit(k))
