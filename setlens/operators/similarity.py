@@ -11,7 +11,6 @@ from setlens.functions.hashing import HashFamily, family_of, wide_family
 from setlens.operators.counts import distinct_total
 from setlens.operators.minhash import minhash_signatures
 from setlens.operators.sets import TargetNotFound, distinct_edges
-from setlens.partitioning import by_key
 
 
 def target_signature(signatures: DataFrame, item: str, target: str, signature: str = "signature") -> list[int]:
@@ -88,7 +87,7 @@ def head_pair_overlaps(df: DataFrame, item: str, member: str, min_fraction: floa
     pair's sets. Pairs sharing no member come from the pair table at 1.0.
     """
     edges, _, heads = _heads(df, item, member, min_fraction)
-    head_edges = by_key(edges.join(heads.select(item), item, "left_semi").select(item, F.col(member).alias("_m")), "_m")
+    head_edges = edges.join(heads.select(item), item, "left_semi").select(item, F.col(member).alias("_m"))
     l = head_edges.select(F.col(item).alias("artist_a"), "_m")
     r = head_edges.select(F.col(item).alias("artist_b"), "_m")
     common = (
@@ -134,10 +133,8 @@ def top_neighbors(
     """
     edges, all_counts, heads = _heads(df, item, member, min_fraction)
     counts = all_counts.select(F.col(item).alias("neighbor"), F.col("n_users").alias("_nn"))
-    src = by_key(
-        edges.join(heads.select(item), item, "left_semi").select(F.col(item).alias("_src"), F.col(member).alias("_m")), "_m"
-    )
-    cand = by_key(edges.select(F.col(item).alias("neighbor"), F.col(member).alias("_m")), "_m")
+    src = edges.join(heads.select(item), item, "left_semi").select(F.col(item).alias("_src"), F.col(member).alias("_m"))
+    cand = edges.select(F.col(item).alias("neighbor"), F.col(member).alias("_m"))
     common = (
         src.join(cand, "_m").where(F.col("_src") != F.col("neighbor")).groupBy("_src", "neighbor").agg(
             F.count(F.lit(1)).alias("_c")
@@ -216,10 +213,10 @@ def similar_pairs(
         .join(heads.select(F.col(item).alias("artist_b"), F.col("n_users").alias("_nb")), "artist_b")
         .where(F.least("_na", "_nb").cast("double") > F.lit(sim) * F.greatest("_na", "_nb").cast("double"))
     )
-    ea = by_key(q_edges.select(F.col(item).alias("artist_a"), F.col(member).alias("_m")), "artist_a")
-    eb = by_key(q_edges.select(F.col(item).alias("artist_b"), F.col(member).alias("_m")), "artist_b", "_m")
+    ea = q_edges.select(F.col(item).alias("artist_a"), F.col(member).alias("_m"))
+    eb = q_edges.select(F.col(item).alias("artist_b"), F.col(member).alias("_m"))
     common = (
-        by_key(sized.select("artist_a", "artist_b"), "artist_a")
+        sized.select("artist_a", "artist_b")
         .join(ea, "artist_a")
         .join(eb, ["artist_b", "_m"])
         .groupBy("artist_a", "artist_b")

@@ -20,15 +20,3 @@ def spread(df: DataFrame) -> DataFrame:
         return df.repartition(cores)
     return df
 
-
-def by_key(df: DataFrame, *cols: str) -> DataFrame:
-    """Hash-partition ``df`` on ``cols`` into the session's shuffle partitions.
-
-    For both inputs of a join that multiplies rows (co-listening pairs, LSH
-    candidates): adaptive execution sizes partitions by their input bytes and
-    would merge small inputs into a few tasks, although the join's output is
-    many times larger. Both sides partitioned alike also make the join itself
-    free of further shuffles.
-    """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *cols)
