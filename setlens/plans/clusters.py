@@ -49,13 +49,22 @@ def cluster_assignments(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-_CENTER_DISTANCES = f"""(WITH s AS {sql.signatures_sql('listens', ITEM, MEMBER)},
+def center_distances_sql(edges: str) -> str:
+    """Estimated distance of every artist of ``edges`` to every seed cluster."""
+    return f"""(WITH s AS {sql.signatures_sql(edges, ITEM, MEMBER)},
  c AS {sql.signatures_sql(_CENTER_EDGES, 'cluster_id', MEMBER)}
  SELECT s.artist_name, c.cluster_id, 1 - {sql.equal_slots_sql('s.signature', 'c.signature')}::DOUBLE / 20 AS distance
  FROM s, c)"""
 
-CLUSTER_ASSIGNMENTS_SQL = f"""SELECT artist_name, cluster_id, distance FROM (SELECT *, row_number() OVER
- (PARTITION BY artist_name ORDER BY distance, cluster_id) AS r FROM {_CENTER_DISTANCES}) WHERE r = 1"""
+
+def assignments_sql(edges: str) -> str:
+    """Nearest seed cluster of every artist of ``edges``, ties to the smallest id."""
+    return f"""SELECT artist_name, cluster_id, distance FROM (SELECT *, row_number() OVER
+ (PARTITION BY artist_name ORDER BY distance, cluster_id) AS r FROM {center_distances_sql(edges)}) WHERE r = 1"""
+
+
+_CENTER_DISTANCES = center_distances_sql("listens")
+CLUSTER_ASSIGNMENTS_SQL = assignments_sql("listens")
 
 
 def artist_center_distances(spark: SparkSession, folder: str) -> DataFrame:

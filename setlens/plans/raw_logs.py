@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from setlens.functions.hashing import COMPAT
 from setlens.operators import clustering, counts, minhash, sets, similarity
+from setlens.plans import clusters as clusters_sql
 from setlens.plans import listening, sql
 from setlens.plans.jobs import JobRun, read_rejects, report, save, split_play_lines
 from setlens.sinks import text as sink
@@ -213,6 +214,9 @@ def artist_cluster_assignment_job(spark: SparkSession, folder: str) -> DataFrame
     ).result
 
 
+ARTIST_CLUSTER_ASSIGNMENT_JOB_SQL = clusters_sql.assignments_sql(sql.accepted_plays_sql("listen_lines"))
+
+
 def cluster_roster_job(spark: SparkSession, folder: str) -> DataFrame:
     run = run_cluster_job(
         spark,
@@ -223,6 +227,10 @@ def cluster_roster_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(run.outputs["rosters"])
 
 
+CLUSTER_ROSTER_JOB_SQL = f"""SELECT cluster_id, list_sort(list(DISTINCT artist_name)) AS items
+ FROM ({ARTIST_CLUSTER_ASSIGNMENT_JOB_SQL}) WHERE cluster_id IS NOT NULL GROUP BY cluster_id"""
+
+
 def quarantine(spark: SparkSession, run: JobRun) -> DataFrame:
     """The rejected lines of a job run."""
     return read_rejects(spark, run.outputs["rejects"])
