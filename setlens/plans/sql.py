@@ -1,6 +1,7 @@
-"""Reference SQL (DuckDB dialect) shared by several queries.
+"""DuckDB statements of what the queries return, and their shared pieces.
 
-The statements state what a query returns, over views named like the tables.
+The statements run over views named like the tables and serve as independent
+specifications that the tests compare the Spark queries with.
 ``JAVA_HASH`` is Java's ``String.hashCode`` written in SQL: code points above
 U+FFFF are expanded into their two UTF-16 surrogates, and the fold runs
 modulo 2^32 before being read back as a signed 32-bit value.

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of Spark results with DuckDB reference SQL."""
+"""Order-insensitive comparison of Spark results with DuckDB statements of the same queries."""
 
 import math
 import os

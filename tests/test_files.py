@@ -17,6 +17,7 @@ def write(path, text):
 
 def test_play_log_from_files(spark):
     root = tempfile.mkdtemp(prefix="playlog-")
+    # made-up log files for the test, some lines deliberately malformed
     write(os.path.join(root, "a", "one.tsv"), "u1\tt\tid\tA\r\nu2\tt\tid\n\nu3\tt\tid\t\"Q\tx\n")
     write(os.path.join(root, "b.tsv"), "u4\tt\tid\tB")
     log = read_play_log(spark, root)
@@ -36,6 +37,7 @@ def test_centers_from_file(spark):
 def test_ingest_loads_each_file_once_across_restarts(spark):
     landing = tempfile.mkdtemp(prefix="landing-")
     out = new_run_dir(spark, "test_ingest")
+    # made-up log files for the test
     files = {
         "d1/f1.tsv": "u1\tt\tid\tA\nbad line\n",
         "d1/f2.tsv": "u2\tt\tid\tB\n",

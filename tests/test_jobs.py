@@ -9,6 +9,7 @@ from setlens.plans.comments import run_word_count_job
 from setlens.plans.jobs import read_rejects
 from setlens.storage import new_run_dir, path_exists
 
+# made-up log lines for the test, some deliberately malformed
 LINES = [
     "u1\t2024\tid\tA, the (band)",
     "u2\t2024\tid\tA, the (band)",

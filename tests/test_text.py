@@ -47,6 +47,7 @@ def test_hello_word_counts(spark):
 
 
 def test_play_line_parsing(spark):
+    # made-up log lines for the test, some deliberately malformed
     lines = [
         "u1\tt\t\tA",
         "u2\tt\tid\t\tx",
