@@ -1,10 +1,15 @@
-"""Connected components of an undirected edge table, by min-label propagation.
+"""Connected components of an undirected edge table.
 
-Each round gives every node the smallest label among itself and its
-neighbours; it stops when no label changes. Each round is a join and an
-aggregate. The edge list and every round's labels are saved with a reliable
-checkpoint to the session's checkpoint folder, so no round recomputes the
-edges and a lost executor never replays the loop.
+Every node carries a label, a node of its own component. Each round first
+gives every node the smallest label among itself and its neighbours, then lets
+every node take its label's label (pointer jumping), which roughly halves long
+paths per round. Labels only decrease, so the loop ends; it stops when no
+label changes, leaving each component labelled with its smallest node.
+
+Each round is two joins and an aggregate. The edge list and every round's
+labels are saved with a reliable checkpoint to the session's checkpoint
+folder, so no round recomputes the edges and a lost executor never replays
+the loop.
 """
 
 from __future__ import annotations
@@ -15,10 +20,9 @@ from pyspark.sql import functions as F
 from setlens.storage import work_root
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 50) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component``: the component label is the smallest node id in it."""
-    spark = edges.sparkSession
-    work_root(spark)
+    work_root(edges.sparkSession)
     both = (
         edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
         .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
@@ -27,21 +31,28 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     )
     labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node")
     labels = labels.checkpoint()
-    for round_no in range(max_rounds):
+    while True:
         spread = (
             both.join(labels.withColumnRenamed("node", "b"), "b")
             .groupBy("a")
             .agg(F.min("label").alias("_nl"))
             .withColumnRenamed("a", "node")
         )
-        updated = labels.join(spread, "node", "left").select(
+        spread_in = labels.join(spread, "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label")
         )
-        updated = updated.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
+        parent = spread_in.select(F.col("node").alias("label"), F.col("label").alias("_pl"))
+        updated = (
+            spread_in.join(parent, "label", "left")
+            .select("node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"))
+            .checkpoint()
+        )
+        changed = (
+            updated.join(labels.withColumnRenamed("label", "_old"), "node")
+            .where(F.col("label") != F.col("_old"))
+            .limit(1)
+            .count()
+        )
         labels = updated
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")

@@ -18,9 +18,12 @@ from pyspark.sql import SparkSession
 def work_root(spark: SparkSession) -> str:
     """The shared folder that jobs of this session write under."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir().rstrip("/")
     if sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="setlens-"))
         return sc.getCheckpointDir().rstrip("/")

@@ -12,3 +12,11 @@ def test_groups_exact_and_near_copies(spark):
     got = {r["shout_id"]: (r["group_id"], r["group_size"]) for r in near_duplicate_groups(
         spark.createDataFrame(rows, "shout_id long, body string"), "shout_id", "body").collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3)}
+
+
+def test_components_of_a_long_chain(spark):
+    from setlens.operators.components import connected_components
+
+    edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "src long, dst long")
+    got = {r["node"]: r["component"] for r in connected_components(edges).collect()}
+    assert got == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
