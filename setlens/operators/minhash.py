@@ -29,6 +29,12 @@ def member_hashes(df: DataFrame, member: str, family: HashFamily = COMPAT, out:
     return base.select(member, _tag(F.array(*family.slots(F.col("_b"))), family, out))
 
 
+def with_member_hashes(df: DataFrame, member: str, family: HashFamily = COMPAT, out: str = "hashes") -> DataFrame:
+    """Add the slot values of each row's member, computed in the row."""
+    with_base = df.withColumn("_b", family.base(F.col(member)))
+    return with_base.withColumn(out, _tag(F.array(*family.slots(F.col("_b"))), family, out)).drop("_b")
+
+
 def minhash_signatures(
     df: DataFrame, item: str, member: str, family: HashFamily = COMPAT, out: str = "signature"
 ) -> DataFrame:

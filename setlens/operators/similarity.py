@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from setlens.functions.distance import jaccard_distance, literal_signature, signature_distance
+from setlens.functions.distance import equal_slots, jaccard_distance, literal_signature, signature_distance
 from setlens.functions.hashing import HashFamily, family_of, wide_family
 from setlens.operators.counts import distinct_total
 from setlens.operators.minhash import minhash_signatures
@@ -45,6 +45,15 @@ def signature_distance_to_target(
     return signatures.select(item, signature_distance(F.col(signature), literal_signature(t), n).alias("distance"))
 
 
+def with_signature_distance(pairs: DataFrame, a: str, b: str, out: str = "distance") -> DataFrame:
+    """Add the estimated distance between two signature columns of each row."""
+    fam_a, fam_b = family_of(pairs, a), family_of(pairs, b)
+    if fam_a and fam_b and fam_a != fam_b:
+        raise ValueError(f"signatures come from different hash families: {fam_a} and {fam_b}")
+    size = F.lit(float(fam_a[1])) if fam_a else F.size(a).cast("double")
+    return pairs.withColumn(out, F.lit(1.0) - equal_slots(F.col(a), F.col(b)).cast("double") / size)
+
+
 def qualifying_items(counts: DataFrame, n_members_total, min_fraction: float, min_members: int = 1) -> DataFrame:
     """Items whose distinct members number at least ``min_fraction`` of all members.
 

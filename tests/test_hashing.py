@@ -135,3 +135,17 @@ def test_wide_family_slots_differ(spark):
     df = spark.createDataFrame([("a", "u1"), ("a", "u2")], "item string, member string")
     sig = minhash_signatures(df, "item", "member", wide_family(64)).first()["signature"]
     assert len(sig) == 64 and len(set(sig)) > 50
+
+
+def test_row_hashes_and_pair_distance(spark):
+    from setlens.operators.minhash import with_member_hashes
+    from setlens.operators.similarity import with_signature_distance
+
+    df = with_member_hashes(spark.createDataFrame([("user_000836",), ("Aa",)], "member string"), "member")
+    got = {r["member"]: list(r["hashes"]) for r in df.collect()}
+    assert got["user_000836"] == GOLDEN_SIGNATURES["Mark Knopfler & Eric Clapton"]
+    pairs = spark.createDataFrame(
+        [(GOLDEN_SIGNATURES["Mark Knopfler"], GOLDEN_SIGNATURES["Mark Knopfler & Emmylou Harris"])],
+        "a array<bigint>, b array<bigint>",
+    )
+    assert with_signature_distance(pairs, "a", "b").first()["distance"] == 0.9
