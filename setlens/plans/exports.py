@@ -63,6 +63,11 @@ def export_distances_text(spark: SparkSession, folder: str) -> DataFrame:
     return _export(spark, df, sink.distance_line(F.col(ITEM), F.col("distance")), "export_distances_text")
 
 
+EXPORT_DISTANCES_TEXT_SQL = (
+    f"SELECT '(' || artist_name || ',' || distance::VARCHAR || ')' AS line FROM ({listening.SIMILAR_ARTISTS_EXACT_SQL})"
+)
+
+
 def export_assignments_text(spark: SparkSession, folder: str) -> DataFrame:
     """``(artist,cluster)`` lines of cluster assignments."""
     df = clusters.cluster_assignments(spark, folder)
