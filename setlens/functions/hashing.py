@@ -73,8 +73,10 @@ def compat_slot(i: int, x: Column) -> Column:
     return ((F.lit(COMPAT_MULTIPLIERS[i]).cast("bigint") * x + COMPAT_OFFSETS[i]) % COMPAT_PRIME) % COMPAT_RANGE
 
 
-def wide_slot(i: int, seed: int, member: Column) -> Column:
-    return F.xxhash64(F.lit(seed * 1_000_003 + i).cast("bigint"), member)
+def wide_slot(i, seed: int, member: Column) -> Column:
+    """Slot ``i`` of the wide family; ``i`` may be an int or a BIGINT column."""
+    index = F.lit(seed * 1_000_003 + i) if isinstance(i, int) else F.lit(seed * 1_000_003) + i
+    return F.xxhash64(index.cast("bigint"), member)
 
 
 @dataclass(frozen=True)

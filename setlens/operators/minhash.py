@@ -35,19 +35,45 @@ def with_member_hashes(df: DataFrame, member: str, family: HashFamily = COMPAT,
     return with_base.withColumn(out, _tag(F.array(*family.slots(F.col("_b"))), family, out)).drop("_b")
 
 
+# Widest signature aggregated in one pass; beyond it slots are aggregated in
+# chunks, which keeps each aggregate under Spark's code generation field limit.
+MAX_SLOTS_PER_AGGREGATE = 64
+SLOTS_PER_CHUNK = 32
+
+
 def minhash_signatures(
     df: DataFrame, item: str, member: str, family: HashFamily = COMPAT, out: str = "signature"
 ) -> DataFrame:
-    """``item, out``: one signature per item, in a single aggregation."""
-    base = df.where(F.col(item).isNotNull() & F.col(member).isNotNull()).select(
-        item, family.base(F.col(member)).alias("_b")
-    )
+    """``item, out``: one signature per item.
+
+    Up to 64 slots this is a single aggregation of one ``min`` per slot. A
+    wider family is aggregated per (item, chunk of 32 slots) and the chunks
+    are then put together, since an aggregate with more than about 100 fields
+    runs without generated code. Either way only fixed-size partial minima
+    are shuffled.
+    """
+    rows = df.where(F.col(item).isNotNull() & F.col(member).isNotNull())
+    if family.n_slots > MAX_SLOTS_PER_AGGREGATE and family.name == "wide":
+        return _chunked_signatures(rows, item, member, family, out)
+    base = rows.select(item, family.base(F.col(member)).alias("_b"))
     slots = base.select(item, *[s.alias(f"_s{i}") for i, s in enumerate(family.slots(F.col("_b")))])
     return slots.groupBy(item).agg(
         _tag(F.array(*[F.min(f"_s{i}") for i in range(family.n_slots)]), family, out)
     )
 
 
+def _chunked_signatures(rows: DataFrame, item: str, member: str, family: HashFamily, out: str) -> DataFrame:
+    n_chunks = -(-family.n_slots // SLOTS_PER_CHUNK)
+    chunked = rows.select(item, member, F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("_c"))
+    first = F.col("_c").cast("bigint") * SLOTS_PER_CHUNK
+    slots = chunked.select(
+        item, "_c", *[family.slot(first + j, F.col(member).cast("string")).alias(f"_s{j}") for j in range(SLOTS_PER_CHUNK)]
+    )
+    parts = slots.groupBy(item, "_c").agg(F.array(*[F.min(f"_s{j}") for j in range(SLOTS_PER_CHUNK)]).alias("_a"))
+    whole = F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("_c", "_a"))), lambda p: p["_a"]))
+    return parts.groupBy(item).agg(_tag(F.slice(whole, 1, family.n_slots), family, out))
+
+
 def signatures_from_sets(
     sets: DataFrame, item: str, members: str, family: HashFamily = COMPAT, out: str = "signature"
 ) -> DataFrame:
