@@ -15,15 +15,9 @@ from setlens.storage import new_run_dir
 SCHEMA = "artist_name string, user_id string"
 
 
-def write_parts(spark, rows, folder, n_parts):
-    """Writes the rows as ``n_parts`` Parquet files, one folder each."""
-    paths = []
-    for i in range(n_parts):
-        part = [r for j, r in enumerate(rows) if j % n_parts == i]
-        p = os.path.join(folder, f"part{i}")
-        spark.createDataFrame(part, SCHEMA).coalesce(1).write.parquet(p)
-        paths.append(p)
-    return paths
+def write_part(spark, rows, folder):
+    """Writes the rows as one Parquet file in its own folder."""
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(folder)
 
 
 def plays_rows():
@@ -35,14 +29,13 @@ def plays_rows():
 
 
 def stream_in_two_runs(spark, rows, start, read):
-    """Runs a query over half the files, stops, adds the rest and resumes."""
+    """Runs a query over the first two files, stops, adds two more and resumes."""
     landing = tempfile.mkdtemp(prefix="stream-landing-")
-    staged = tempfile.mkdtemp(prefix="stream-staged-")
-    parts = write_parts(spark, rows, staged, 4)
+    parts = [[r for j, r in enumerate(rows) if j % 4 == i] for i in range(4)]
     paths = sq.StreamPaths.fresh(spark, "test_stream")
-    for batch in (parts[:2], parts[2:]):
-        for p in batch:
-            os.rename(p, os.path.join(landing, os.path.basename(p)))
+    for batch in ((0, 1), (2, 3)):
+        for i in batch:
+            write_part(spark, parts[i], os.path.join(landing, f"part{i}"))
         src = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True).parquet(landing)
         q = start(src, paths)
         q.awaitTermination()
