@@ -34,7 +34,25 @@ def rows_of_duck(con, sql):
     return Counter(tuple(norm(x) for x in r) for r in con.execute(sql).fetchall())
 
 
+DUCK_TYPES = {
+    "VARCHAR": "string",
+    "BIGINT": "bigint",
+    "DOUBLE": "double",
+    "INTEGER": "int",
+    "VARCHAR[]": "array<string>",
+    "BIGINT[]": "array<bigint>",
+}
+
+
+def assert_same_schema(df, con, sql):
+    rel = con.sql(sql)
+    want = [(c, DUCK_TYPES.get(str(t), str(t))) for c, t in zip(rel.columns, rel.types)]
+    got = [(f.name, f.dataType.simpleString()) for f in df.schema]
+    assert got == want, f"schema {got} != {want}"
+
+
 def assert_same(df, con, sql):
+    assert_same_schema(df, con, sql)
     got = rows_of_spark(df)
     want = rows_of_duck(con, sql)
     missing = want - got
