@@ -62,3 +62,12 @@ def test_ingest_loads_each_file_once_across_restarts(spark):
     assert [tuple(r) for r in read_quarantine(spark, f"{out}/loaded").collect()] == [("d1/f1.tsv", 2, "bad line")]
     raw = spark.read.parquet(f"{out}/loaded")
     assert raw.count() == 5
+
+
+def test_missing_centers_file_fails_on_read(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    missing = os.path.join(tempfile.mkdtemp(prefix="centers-"), "absent.csv")
+    with pytest.raises(AnalysisException):
+        read_centers(spark, missing).collect()
