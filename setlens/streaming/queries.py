@@ -23,7 +23,7 @@ from setlens.operators import clustering, counts, minhash, sets, similarity
 from setlens.plans import clusters as cluster_plans
 from setlens.plans import listening
 from setlens.sources.tables import read_table
-from setlens.storage import new_run_dir
+from setlens.storage import is_dir, new_run_dir
 from setlens.streaming.changelog import Changelog
 
 ITEM = listening.ITEM
@@ -42,12 +42,19 @@ class StreamPaths:
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the Parquet files ``<folder>/<name>.parquet`` (or a folder of parts)."""
+    """A stream of the table ``<folder>/<name>.parquet``.
+
+    The table may be a folder of part files, where new parts are picked up as
+    they arrive, or a single file, which is then one batch.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
 
 
 def _start(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:

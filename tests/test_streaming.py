@@ -96,3 +96,12 @@ def test_stream_assignments_match_batch(spark, sf0001):
     got = as_dict(sq.streaming_cluster_assignments(spark, sf0001), "artist_name", "cluster_id", "distance")
     want = as_dict(clusters.cluster_assignments(spark, sf0001), "artist_name", "cluster_id", "distance")
     assert got == want
+
+
+def test_table_stream_reads_a_folder_of_parts(spark):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    rows = plays_rows()
+    spark.createDataFrame(rows, SCHEMA).repartition(3).write.parquet(os.path.join(folder, "listens.parquet"))
+    got = sq.streaming_play_counts(spark, folder)
+    want = counts.event_counts(spark.createDataFrame(rows, SCHEMA), "artist_name")
+    assert as_dict(got, "artist_name", "n") == as_dict(want, "artist_name", "n")
