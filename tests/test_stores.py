@@ -13,8 +13,8 @@ SCHEMA = "artist_name string, user_id string"
 def test_signature_upsert_is_idempotent(spark):
     old = spark.createDataFrame([("a", "u1"), ("b", "u2")], SCHEMA)
     new = spark.createDataFrame([("a", "u3"), ("c", "u4")], SCHEMA)
-    store = VersionedStore(spark, new_run_dir(spark, "test_sig_store"))
-    store.commit(minhash_signatures(old, "artist_name", "user_id"))
+    store = VersionedStore(spark, new_run_dir(spark, "test_sig_store"), "artist_name")
+    store.commit(minhash_signatures(old, "artist_name", "user_id"), full=True)
     batch = minhash_signatures(new, "artist_name", "user_id")
     first = {r["artist_name"]: list(r["signature"]) for r in upsert_signatures(store, batch, "artist_name").collect()}
     again = {r["artist_name"]: list(r["signature"]) for r in upsert_signatures(store, batch, "artist_name").collect()}
@@ -25,8 +25,13 @@ def test_signature_upsert_is_idempotent(spark):
 def test_set_upsert_is_idempotent(spark):
     old = sets.member_sets(spark.createDataFrame([("a", "u1"), ("b", "u2")], SCHEMA), "artist_name", "user_id", "users")
     new = sets.member_sets(spark.createDataFrame([("a", "u0"), ("a", "u1"), ("c", "u4")], SCHEMA), "artist_name", "user_id", "users")
-    store = VersionedStore(spark, new_run_dir(spark, "test_set_store"))
-    store.commit(old)
+    store = VersionedStore(spark, new_run_dir(spark, "test_set_store"), "artist_name")
+    store.commit(old, full=True)
     upsert_member_sets(store, new, "artist_name", "users")
     again = upsert_member_sets(store, new, "artist_name", "users")
-    assert {r["artist_name"]: list(r["users"]) for r in again.collect()} == {"a": ["u0", "u1"], "b": ["u2"], "c": ["u4"]}
+    want = {"a": ["u0", "u1"], "b": ["u2"], "c": ["u4"]}
+    assert {r["artist_name"]: list(r["users"]) for r in again.collect()} == want
+    delta = spark.read.parquet(store._path(3))
+    assert sorted(r["artist_name"] for r in delta.collect()) == ["a", "c"]
+    store.compact()
+    assert {r["artist_name"]: list(r["users"]) for r in store.current().collect()} == want
