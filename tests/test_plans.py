@@ -40,3 +40,11 @@ def test_search_and_assignment_plans(spark, sf001):
 def test_assignment_adds_no_shuffle(spark, sf001):
     p = plan(clusters.cluster_assignments(spark, sf001))
     assert p.count("Exchange hashpartitioning") == 1
+
+
+def test_wide_signatures_aggregate_in_chunks(spark, sf001):
+    import re
+
+    p = plan(listening.artist_signatures_wide(spark, sf001))
+    assert re.search(r"HashAggregate\(keys=\[artist_name#\d+, _c#\d+\]", p)
+    assert "EvalPython" not in p
