@@ -6,74 +6,32 @@ most likely labels of the whole tree under one rule: nothing inside a rejected
 element is kept. So an article keeps its short paragraphs, and a menu loses its
 long ones.
 
-The classifier is trained with Spark on labelled example layouts, at most
-``examples`` pages. Its trees travel to the tasks as small arrays.
+The classifier is trained on labelled example layouts, a fixed number of pages
+(``examples``). Its trees travel to the tasks as small arrays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setlens.llm.batches import slices
+from setlens.llm.boosting import BoostedTrees, fit
 from setlens.llm.dom import Page
 from setlens.llm.page_layouts import example_pages
-from setlens.storage import new_run_dir
 
 
-@dataclass(frozen=True)
-class Trees:
-    """Boosted regression trees, one row each; a leaf's children are the leaf itself."""
-
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    value: np.ndarray
-    depth: int
-
-    def log_odds(self, features: np.ndarray) -> np.ndarray:
-        rows = np.arange(len(features))
-        total = np.zeros(len(features))
-        for tree in range(len(self.feature)):
-            at = np.zeros(len(features), np.int64)
-            for _ in range(self.depth):
-                goes_left = features[rows, self.feature[tree][at]] <= self.threshold[tree][at]
-                at = np.where(goes_left, self.left[tree][at], self.right[tree][at])
-            total += self.value[tree][at]
-        return 2 * total
-
-
-def train(spark: SparkSession, examples: int = 1500, rounds: int = 30, depth: int = 5) -> Trees:
+@lru_cache(maxsize=2)
+def train(examples: int = 1200) -> BoostedTrees:
     """Fits the trees to the elements of ``examples`` labelled pages."""
-    rows = []
-    for html in example_pages(examples):
-        page = Page(html)
-        rows += [(row, float(x.main)) for row, x in zip(np.array(page.features(), float).tolist(), page.elements)]
-    data = spark.createDataFrame(rows, "features array<double>, label double").coalesce(4)
-    data = data.select(array_to_vector("features").alias("features"), "label")
-    model = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.2, seed=7).fit(data)
-    path = new_run_dir(spark, "page-trees")
-    model.save(path)
-    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").toPandas()  # rounds * 2^depth rows at most
-    size = 1 << depth + 1
-    feature, left, right = (np.zeros((rounds, size), np.int64) for _ in range(3))
-    threshold, value = np.zeros((rounds, size)), np.zeros((rounds, size))
-    for node in nodes.itertuples():
-        leaf = node.leftChild < 0
-        feature[node.treeID, node.id] = 0 if leaf else node.split["featureIndex"]
-        threshold[node.treeID, node.id] = 0 if leaf else node.split["leftCategoriesOrThreshold"][0]
-        left[node.treeID, node.id] = node.id if leaf else node.leftChild
-        right[node.treeID, node.id] = node.id if leaf else node.rightChild
-        value[node.treeID, node.id] = node.prediction
-    return Trees(feature, threshold, left, right, value * np.array(model.treeWeights)[:, None], depth)
+    pages = [Page(html) for html in example_pages(examples)]
+    features = np.array([row for page in pages for row in page.features()], float)
+    return fit(features, np.array([x.main for page in pages for x in page.elements], float))
 
 
 def decode(parents: list[int], log_odds: np.ndarray) -> np.ndarray:
@@ -92,13 +50,13 @@ def decode(parents: list[int], log_odds: np.ndarray) -> np.ndarray:
     return kept
 
 
-def main_texts(pages: DataFrame, trees: Trees | None = None) -> DataFrame:
+def main_texts(pages: DataFrame, trees: BoostedTrees | None = None) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages`` (page_id, url, html).
 
     Blocks of the main text stand in page order, two line ends apart. Null and
     empty pages, and those without main text, have an empty text.
     """
-    trees = trees or train(pages.sparkSession)
+    trees = trees or train()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
