@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from setlens.llm.joins import sized
 from setlens.operators.components import connected_components
 from setlens.storage import work_root
 
@@ -26,32 +27,30 @@ def bits_apart(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
 
 
-def linked_groups(
-    items: DataFrame,
-    keys: Column,
-    max_bits: int,
-    verify: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """``id, component`` of all items with a link; the component is its smallest id.
+def crowded_buckets(items: DataFrame, keys: Column) -> DataFrame:
+    """``key, id, fp, first_id, first_fp, n`` for the members of each bucket of two or more.
 
-    ``items`` has distinct non-null ``id`` (long) and ``fp`` (long). Two items are
-    linked if they share one of ``keys`` (an array of longs), differ in at most
-    ``max_bits`` bits, and pass ``verify``, which takes a table with the columns
-    ``a`` and ``b`` (ids) and returns the rows to keep.
+    ``items`` has distinct non-null ``id`` (long) and ``fp`` (long), ``keys`` is an
+    array of longs, and the ``first`` member is the one with the smallest id.
     """
     work_root(items.sparkSession)
-    verify = verify or (lambda pairs: pairs)
     members = items.select("id", "fp", F.explode(keys).alias("key"))
-    firsts = (
-        members.groupBy("key")
-        .agg(F.min(F.struct("id", "fp")).alias("first"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-        .select("key", F.col("first.id").alias("first_id"), F.col("first.fp").alias("first_fp"))
-        .checkpoint()
-    )
-    crowded = members.join(firsts, "key").checkpoint()
+    firsts = members.groupBy("key").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    crowded = members.join(sized(firsts, 1_500_000), "key").checkpoint()
+    first_prints = crowded.where("id = first_id").select("key", F.col("fp").alias("first_fp"))
+    return crowded.join(first_prints, "key").checkpoint()
+
+
+def linked_groups(crowded: DataFrame, max_bits: int, verify: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """``id, component`` of all items with a link; the component is its smallest id.
+
+    Two members of a bucket of ``crowded`` are linked if they differ in at most
+    ``max_bits`` bits and pass ``verify``, which takes a table with the columns ``a``
+    and ``b`` (ids) and returns the rows to keep.
+    """
+    check = verify or (lambda pairs: pairs)
     near_first = crowded.where((F.col("id") != F.col("first_id")) & (bits_apart("fp", "first_fp") <= max_bits))
-    stars = verify(near_first.select(F.col("first_id").alias("a"), F.col("id").alias("b")).distinct())
+    stars = check(near_first.select(F.col("first_id").alias("a"), F.col("id").alias("b")).distinct())
     groups = connected_components(stars, "a", "b").withColumnRenamed("node", "id")
 
     grouped = crowded.join(groups, "id", "left").select(
@@ -68,7 +67,7 @@ def linked_groups(
         .distinct()
         .checkpoint()
     )
-    kept = crossing.join(verify(crossing.select("a", "b")), ["a", "b"]) if verify else crossing
+    kept = crossing.join(check(crossing.select("a", "b")), ["a", "b"]) if verify else crossing
     merged = connected_components(kept.select("group_a", "group_b").distinct(), "group_a", "group_b")
     merged = merged.select(F.col("node").alias("group"), F.col("component").alias("merged"))
     alone = kept.select(F.col("a").alias("id")).union(kept.select(F.col("b").alias("id"))).distinct()

@@ -1,8 +1,8 @@
 """Fuzzy line deduplication over a corpus: one occurrence of each group of similar lines stays.
 
-Lines are normalised (lower case, no punctuation, digits as 0), and distinct ones
-get a 64-bit SimHash of their words. Two lines are linked if their fingerprints
-differ in at most three bits and their edit similarity is high enough. The 64
+Lines are normalised (lower case, letters and digits only), and distinct ones get
+a 64-bit SimHash of their words. Two lines are linked if their fingerprints differ
+in at most three bits and their edit similarity is high enough. The 64
 bits are cut into five blocks; three differing bits leave at least two blocks
 equal, so pairs of blocks are the join keys. Connected lines form a group.
 
@@ -17,9 +17,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from setlens.llm.hamming import linked_groups
+from setlens.llm.hamming import bits_apart, crowded_buckets, linked_groups
 from setlens.llm.joins import sized
-from setlens.storage import new_run_dir
+from setlens.storage import new_run_dir, work_root
 
 MAX_BITS = 3
 _BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
@@ -30,25 +30,31 @@ def _row_key() -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, line_no, words`` of every line that has a letter or digit; lines count from 0."""
-    lower = F.regexp_replace(F.lower("text"), r"\p{N}", "0")
-    lines = F.split(F.regexp_replace(lower, r"[^\p{L}\p{M}0\n]+", " "), "\n")
+    """``row, doc_id, line_no, id, words`` of every line that has a letter or digit; lines count from 0."""
+    lines = F.split(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\p{N}\n]+", " "), "\n")
     each = docs.select(F.col("doc_id").cast("long"), _row_key().alias("row"), F.posexplode(lines).alias("line_no", "line"))
-    return each.select("row", "doc_id", "line_no", F.trim("line").alias("words")).where("words != ''")
+    words = F.trim("line")
+    return each.select("row", "doc_id", "line_no", F.xxhash64(words).alias("id"), words.alias("words")).where("words != ''")
 
 
 def _fingerprints(lines: DataFrame) -> DataFrame:
-    """``id, fp`` from ``id, words``: a bit is set if more than half of the words' hashes have it."""
+    """``id, fp, n`` for each distinct line: a bit is set if more than half of the words' hashes have it.
+
+    Copies of a line only multiply its sums, so no text is shuffled. They are
+    counted in 4,096 parts, which give the same fingerprint, so that no sum overflows.
+    """
     pair = (1 << 32) | 1
-    words = lines.select("id", F.explode(F.split("words", " ")).alias("word")).select("id", F.xxhash64("word").alias("h"))
+    part = F.pmod("row", F.lit(4096)).alias("part")
+    words = lines.select("id", part, F.posexplode(F.split("words", " ")).alias("place", "word"))
+    words = words.select("id", "part", F.when(F.col("place") == 0, 1).otherwise(0).alias("first"), F.xxhash64("word").alias("h"))
     sums = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(pair))).alias(f"s{i}") for i in range(32)]
-    counted = words.groupBy("id").agg(F.count(F.lit(1)).alias("n"), *sums)
+    counted = words.groupBy("id", "part").agg(F.count(F.lit(1)).alias("words"), F.sum("first").alias("n"), *sums)
     bits = F.lit(0).cast("long")
     for i in range(32):
         low, high = F.col(f"s{i}").bitwiseAND(F.lit((1 << 32) - 1)), F.shiftrightunsigned(f"s{i}", 32)
         for place, count in ((i, low), (i + 32, high)):
-            bits = bits.bitwiseOR(F.shiftleft((2 * count > F.col("n")).cast("long"), place))
-    return counted.select("id", bits.alias("fp"))
+            bits = bits.bitwiseOR(F.shiftleft((2 * count > F.col("words")).cast("long"), place))
+    return counted.select("id", "n", bits.alias("fp")).groupBy("id").agg(F.max("fp").alias("fp"), F.sum("n").alias("n"))
 
 
 def _block_keys(fp: Column) -> Column:
@@ -73,34 +79,31 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     letter or digit are never repeated lines.
     """
     spark = docs.sparkSession
-    path = new_run_dir(spark, "distinct-lines")
-    lines = _lines(docs).withColumn("id", F.xxhash64("words"))
-    places = F.struct("doc_id", "row", "line_no")
-    lines.groupBy("id").agg(
-        F.first("words").alias("words"), F.min(places).alias("first"), F.max(places).alias("last")
-    ).write.parquet(path)
-    distinct = spark.read.parquet(path)
+    work_root(spark)
+    lines = _lines(docs)
+    prints = _fingerprints(lines).checkpoint()
+    crowded = crowded_buckets(prints.select("id", "fp"), _block_keys(F.col("fp")))
+    maybe = crowded.where((F.col("n") > 2) | (bits_apart("fp", "first_fp") <= MAX_BITS) & (F.col("id") != F.col("first_id")))
+    wanted = prints.where("n > 1").select("id").union(maybe.select("id")).union(maybe.select("first_id")).distinct().checkpoint()
+    path = new_run_dir(spark, "line-places")
+    lines.join(sized(wanted, 1_500_000), "id", "left_semi").write.parquet(path)
+    found = spark.read.parquet(path)
+    texts = found.groupBy("id").agg(F.first("words").alias("words")).checkpoint()
 
     def similar(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.checkpoint()
-        needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().checkpoint()
-        texts = distinct.select("id", "words").join(sized(needed), "id", "left_semi").checkpoint()
         left = texts.select(F.col("id").alias("a"), F.col("words").alias("words_a"))
         right = texts.select(F.col("id").alias("b"), F.col("words").alias("words_b"))
-        longer = F.greatest(F.length("words_a"), F.length("words_b"))
-        near = F.levenshtein("words_a", "words_b") <= (1 - min_similarity) * longer
-        return pairs.join(left, "a").join(right, "b").where(near).select("a", "b")
-
-    groups = linked_groups(_fingerprints(distinct), _block_keys(F.col("fp")), MAX_BITS, similar)
-    groups = groups.select("id", F.col("component").alias("group_id")).checkpoint()
-    known = distinct.select("id", "first", "last").join(groups, "id", "left")
-    repeated = known.where("group_id IS NOT NULL OR first != last").select("id", "first", F.coalesce("group_id", "id").alias("group_id"))
-    repeated = repeated.checkpoint()
-    keepers = repeated.groupBy("group_id").agg(F.min("first").alias("keeper"))
-    decided = repeated.join(keepers, "group_id").select("id", "group_id", "keeper").checkpoint()
-    return lines.drop("words").join(sized(decided, 200_000), "id").select(
-        "row", "doc_id", "line_no", "group_id", places.eqNullSafe(F.col("keeper")).alias("kept")
-    )
+        most = F.floor((1 - min_similarity) * F.greatest(F.length("words_a"), F.length("words_b"))).cast("int")
+        few = F.levenshtein("words_a", "words_b", 16)  # settles most pairs without the full comparison
+        near = F.when(few >= 0, few <= most).otherwise(F.expr("levenshtein(words_a, words_b, most)") >= 0)
+        return pairs.join(left, "a").join(right, "b").withColumn("most", most).where(near).select("a", "b")
+
+    groups = linked_groups(crowded, MAX_BITS, similar).select("id", F.col("component").alias("group_id"))
+    repeated = prints.where("n > 1").select("id").join(groups, "id", "full").select("id", F.coalesce("group_id", "id").alias("group_id"))
+    place = F.struct("doc_id", "row", "line_no")
+    members = found.drop("words").join(sized(repeated.checkpoint()), "id").select("row", "doc_id", "line_no", "group_id").checkpoint()
+    keepers = members.groupBy("group_id").agg(F.min(place).alias("keeper"))
+    return members.join(keepers, "group_id").select("row", "doc_id", "line_no", "group_id", place.eqNullSafe(F.col("keeper")).alias("kept"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:

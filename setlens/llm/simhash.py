@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from setlens.llm.hamming import linked_groups
+from setlens.llm.hamming import crowded_buckets, linked_groups
 from setlens.storage import work_root
 
 SEGMENTS, SEGMENT_BITS = 8, 8
@@ -92,7 +92,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFr
     marked = keyed.mapInArrow(_fingerprints(shingle_words), "doc_id long, row long, fp long").checkpoint()
     document = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row")
     distinct = marked.groupBy("fp").agg(F.min(document).alias("first")).checkpoint()
-    groups = linked_groups(distinct.select(F.col("fp").alias("id"), "fp"), chain_keys(F.col("fp"), max_bits), max_bits)
+    crowded = crowded_buckets(distinct.select(F.col("fp").alias("id"), "fp"), chain_keys(F.col("fp"), max_bits))
+    groups = linked_groups(crowded, max_bits)
     named = distinct.join(groups.withColumnRenamed("id", "fp"), "fp", "left").select(
         "fp", "first", F.coalesce("component", "fp").alias("component")
     )
