@@ -68,14 +68,20 @@ def _block_keys(fp: Column) -> Column:
     return F.array(*keys)
 
 
+def _letter_a_word(words: str) -> Column:
+    """The words as a string with one of 40,000 letters each, so that edits of it are edits of words."""
+    letter = F.transform(F.split(words, " "), lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(40_000)) + 0x1000))
+    return F.decode(F.unhex(F.array_join(letter, "")), "UTF-16BE")
+
+
 def repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """``row, doc_id, line_no, group_id, kept`` for every line that has an equal or similar one.
 
     ``row`` identifies a row of ``docs`` (doc_id, text) by its id and text, so rows
     that repeat both count as one. ``group_id`` names the group of similar lines.
     ``kept`` is true for the group's first occurrence by document id (null first),
-    row and line. The edit similarity of normalised lines is one minus their edit
-    distance over the longer length. Null texts have no lines; lines without a
+    row and line. The edit similarity of normalised lines is one minus the number of
+    edited words over the longer line's words. Null texts have no lines; lines without a
     letter or digit are never repeated lines.
     """
     spark = docs.sparkSession
@@ -88,15 +94,18 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     path = new_run_dir(spark, "line-places")
     lines.join(sized(wanted, 1_500_000), "id", "left_semi").write.parquet(path)
     found = spark.read.parquet(path)
-    texts = found.groupBy("id").agg(F.first("words").alias("words")).checkpoint()
+    near = maybe.select("id").union(maybe.select("first_id")).distinct().checkpoint()
+    texts = found.join(sized(near), "id", "left_semi").groupBy("id").agg(F.first("words").alias("words"))
+    texts = texts.select("id", _letter_a_word("words").alias("letters")).checkpoint()
 
     def similar(pairs: DataFrame) -> DataFrame:
-        left = texts.select(F.col("id").alias("a"), F.col("words").alias("words_a"))
-        right = texts.select(F.col("id").alias("b"), F.col("words").alias("words_b"))
-        most = F.floor((1 - min_similarity) * F.greatest(F.length("words_a"), F.length("words_b"))).cast("int")
-        few = F.levenshtein("words_a", "words_b", 16)  # settles most pairs without the full comparison
-        near = F.when(few >= 0, few <= most).otherwise(F.expr("levenshtein(words_a, words_b, most)") >= 0)
-        return pairs.join(left, "a").join(right, "b").withColumn("most", most).where(near).select("a", "b")
+        pairs = pairs.checkpoint()
+        needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().checkpoint()
+        few = texts.join(sized(needed), "id", "left_semi")
+        left, right = (few.select(F.col("id").alias(x), F.col("letters").alias(f"letters_{x}")) for x in "ab")
+        most = F.floor((1 - min_similarity) * F.greatest(F.length("letters_a"), F.length("letters_b"))).cast("int")
+        edits = F.expr("levenshtein(letters_a, letters_b, most)")  # -1 if there are more
+        return pairs.join(left, "a").join(right, "b").withColumn("most", most).where(edits >= 0).select("a", "b").checkpoint()
 
     groups = linked_groups(crowded, MAX_BITS, similar).select("id", F.col("component").alias("group_id"))
     repeated = prints.where("n > 1").select("id").join(groups, "id", "full").select("id", F.coalesce("group_id", "id").alias("group_id"))
