@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from setlens.storage import new_run_dir
 
 WINDOW, STRIDE = 8, 4
-#: The largest share of an item's slot values that may stand for several values of a document.
+#: So large a share of an item's slot values with several values in a document is no copy.
 MAX_MIXED = 0.2
 #: Units that turn into a placeholder when they follow a number.
 UNITS = (
@@ -101,7 +101,7 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5)
     share = F.col("found") / F.col("windows")
     return (
         shares.join(mixed, ["text_key", "item"], "left")
-        .where((share >= min_share) & (F.coalesce("mixed", F.lit(0.0)) <= MAX_MIXED))
+        .where((share >= min_share) & (F.coalesce("mixed", F.lit(0.0)) < MAX_MIXED))
         .groupBy("text_key", F.col("item.item_id").alias("item_id"))
         .agg(F.max(share).alias("share"))
     )
