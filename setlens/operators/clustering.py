@@ -1,11 +1,8 @@
 """Assigning items to the nearest of a given set of cluster centers.
 
-Centers come from a seed file and are few. Their signatures (a fixed number
-of longs each) are fetched once and inlined as a literal, so assignment is a
-projection over the item signatures with no join and no extra shuffle. Beyond
-``MAX_INLINE_CENTERS`` the same result is computed relationally: item and
-center slot values are joined on (slot, value), which counts equal slots for
-every pair that shares at least one.
+Item and center slot values are joined on (slot, value), which counts the equal
+slots of every pair that shares at least one. So the work follows the matches,
+not items times centers, for any number of centers.
 
 Ties go to the smallest cluster id by code point; there is no cutoff, so an
 item sharing nothing with any center is still assigned, at distance 1.0.
@@ -13,9 +10,7 @@ item sharing nothing with any center is still assigned, at distance 1.0.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setlens.functions.distance import jaccard_distance, signature_distance
@@ -23,57 +18,30 @@ from setlens.functions.hashing import COMPAT, HashFamily, check_same_family
 from setlens.operators.minhash import minhash_signatures
 from setlens.sources.centers import center_members
 
-# Largest number of centers inlined into the assignment expression.
-MAX_INLINE_CENTERS = 1000
-# Largest number of centers accepted for the full item-by-center table.
-MAX_TABLE_CENTERS = 50_000
-
 
 def center_signatures(centers: DataFrame, family: HashFamily = COMPAT, member: str = "user_id") -> DataFrame:
     """``cluster_id, signature`` over each center's distinct members."""
     return minhash_signatures(center_members(centers, member), "cluster_id", member, family)
 
 
-def _fetch_centers(center_sigs: DataFrame, limit: int):
-    rows = center_sigs.select("cluster_id", "signature").orderBy("cluster_id").limit(limit + 1).collect()
-    return rows if len(rows) <= limit else None
-
-
-def _centers_literal(rows) -> Column:
-    return F.array(
-        *[
-            F.struct(
-                F.lit(r["cluster_id"]).alias("cluster_id"),
-                F.array(*[F.lit(int(v)).cast("bigint") for v in r["signature"]]).alias("signature"),
-            )
-            for r in rows
-        ]
-    ).cast("array<struct<cluster_id:string,signature:array<bigint>>>")
-
-
 def _n_slots(sigs: DataFrame) -> int:
     return sigs.schema["signature"].metadata.get("setlens.slots", COMPAT.n_slots)
 
 
-def _assign_inline(sigs: DataFrame, item: str, rows, n: int) -> DataFrame:
-    centers = _centers_literal(rows)
-    best = F.array_min(
-        F.transform(
-            centers,
-            lambda c: F.struct(
-                signature_distance(F.col("signature"), c["signature"], n).alias("distance"),
-                c["cluster_id"].alias("cluster_id"),
-            ),
-        )
-    )
-    return sigs.select(item, best.alias("_best")).select(item, "_best.cluster_id", "_best.distance")
-
-
 def _slot_values(sigs: DataFrame, key: str) -> DataFrame:
     return sigs.select(key, F.posexplode("signature").alias("_slot", "_v"))
 
 
-def _assign_joined(sigs: DataFrame, item: str, center_sigs: DataFrame, n: int) -> DataFrame:
+def assign_clusters(sigs: DataFrame, center_sigs: DataFrame, item: str) -> DataFrame:
+    """``item, cluster_id, distance``: each item's nearest center by estimated distance.
+
+    Items and centers meet on equal slot values; the planner broadcasts the center
+    side when it is small. An item that shares no slot with any center is at
+    distance 1 from all and goes to the smallest id. With no centers, both
+    ``cluster_id`` and ``distance`` are null.
+    """
+    check_same_family([(sigs, "signature"), (center_sigs, "signature")])
+    n = _n_slots(sigs)
     matches = (
         _slot_values(sigs, item)
         .join(_slot_values(center_sigs, "cluster_id"), ["_slot", "_v"])
@@ -100,42 +68,12 @@ def _assign_joined(sigs: DataFrame, item: str, center_sigs: DataFrame, n: int) -
     )
 
 
-def assign_clusters(sigs: DataFrame, center_sigs: DataFrame, item: str, max_inline: int = MAX_INLINE_CENTERS) -> DataFrame:
-    """``item, cluster_id, distance``: each item's nearest center by estimated distance.
-
-    With no centers, both ``cluster_id`` and ``distance`` are null.
-    """
+def center_distances(sigs: DataFrame, center_sigs: DataFrame, item: str) -> DataFrame:
+    """``item, cluster_id, distance`` for every pair of item and center, which is the requested table."""
     check_same_family([(sigs, "signature"), (center_sigs, "signature")])
-    n = _n_slots(sigs)
-    rows = _fetch_centers(center_sigs, max_inline)
-    if rows is not None:
-        return _assign_inline(sigs, item, rows, n)
-    return _assign_joined(sigs, item, center_sigs, n)
-
-
-def center_distances(sigs: DataFrame, center_sigs: DataFrame, item: str, chunk: int = MAX_INLINE_CENTERS) -> DataFrame:
-    """``item, cluster_id, distance`` for every pair of item and center.
-
-    The output is the full product by definition. Centers are inlined in
-    chunks of ``chunk``, so no literal grows with the center count; at most
-    ``MAX_TABLE_CENTERS`` centers are accepted.
-    """
-    check_same_family([(sigs, "signature"), (center_sigs, "signature")])
-    n = _n_slots(sigs)
-    rows = _fetch_centers(center_sigs, MAX_TABLE_CENTERS)
-    if rows is None:
-        raise ValueError(f"more than {MAX_TABLE_CENTERS} centers; assign with assign_clusters instead")
-    parts = []
-    for start in range(0, max(len(rows), 1), chunk):
-        lit_centers = _centers_literal(rows[start : start + chunk])
-        parts.append(
-            sigs.select(item, "signature", F.explode(lit_centers).alias("_c")).select(
-                item,
-                F.col("_c.cluster_id").alias("cluster_id"),
-                signature_distance(F.col("signature"), F.col("_c.signature"), n).alias("distance"),
-            )
-        )
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    centers = center_sigs.select("cluster_id", F.col("signature").alias("_center"))
+    distance = signature_distance(F.col("signature"), F.col("_center"), _n_slots(sigs))
+    return sigs.crossJoin(centers).select(item, "cluster_id", distance.alias("distance"))
 
 
 def assign_clusters_exact(

@@ -30,9 +30,10 @@ def member_hashes(df: DataFrame, member: str, family: HashFamily = COMPAT, out:
 
 
 def with_member_hashes(df: DataFrame, member: str, family: HashFamily = COMPAT, out: str = "hashes") -> DataFrame:
-    """Add the slot values of each row's member, computed in the row."""
+    """Add the slot values of each row's member, computed in the row; null for a null member."""
     with_base = df.withColumn("_b", family.base(F.col(member)))
-    return with_base.withColumn(out, _tag(F.array(*family.slots(F.col("_b"))), family, out)).drop("_b")
+    slots = F.when(F.col(member).isNotNull(), F.array(*family.slots(F.col("_b"))))
+    return with_base.withColumn(out, _tag(slots, family, out)).drop("_b")
 
 
 # Widest signature aggregated in one pass; beyond it slots are aggregated in
@@ -64,7 +65,8 @@ def minhash_signatures(
 
 def _chunked_signatures(rows: DataFrame, item: str, member: str, family: HashFamily, out: str) -> DataFrame:
     n_chunks = -(-family.n_slots // SLOTS_PER_CHUNK)
-    chunked = rows.select(item, member, F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("_c"))
+    pairs = rows.select(item, member).distinct()  # repeated events would only be hashed again
+    chunked = pairs.select(item, member, F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("_c"))
     first = F.col("_c").cast("bigint") * SLOTS_PER_CHUNK
     slots = chunked.select(
         item, "_c", *[family.slot(first + j, F.col(member).cast("string")).alias(f"_s{j}") for j in range(SLOTS_PER_CHUNK)]

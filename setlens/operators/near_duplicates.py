@@ -6,9 +6,9 @@
 2. Each distinct text becomes (text, shingle) rows of word 3-grams; a wide
    MinHash signature per text is one aggregation over those rows, with every
    slot a compiled ``xxhash64`` column.
-3. LSH bands propose candidates. Within a bucket every text is paired with the
-   bucket's smallest text only, so a crowded bucket costs linear, not
-   quadratic, work; the many bands still link near copies that miss one pair.
+3. LSH bands propose candidates: all pairs of distinct texts in a bucket whose
+   shingle counts are close enough for the wanted similarity. Each bucket is
+   joined in parts, so no task holds a crowded one.
 4. Candidates are verified by exact shingle Jaccard similarity, counted by
    joining the shingle rows, and connected components of the verified pairs
    form the groups.
@@ -26,11 +26,14 @@ from setlens.operators.components import connected_components
 from setlens.operators.minhash import minhash_signatures
 from setlens.operators.similarity import lsh_buckets
 from setlens.partitioning import spread
+from setlens.storage import work_root
 
 SHINGLE_WORDS = 3
 MIN_SIMILARITY = 0.7
 BANDS = 16
 ROWS = 4
+# Each bucket is joined in so many parts, so a crowded one is spread over tasks.
+BUCKET_PARTS = 8
 
 
 def normal_form(text):
@@ -60,18 +63,25 @@ def near_duplicate_groups(
     ``group_id`` is the smallest key in the group.
     """
     normal = spread(df.select(key, text)).select(key, normal_form(F.col(text)).alias("_t")).where(F.col("_t") != "")
-    normal = normal.withColumn("_h", F.xxhash64("_t"))
+    normal = normal.withColumn("_h", F.sha2("_t", 256))
     reps = normal.groupBy("_h").agg(F.min(key).alias("_rep"), F.first("_t").alias("_t"))
     words = reps.select("_rep", F.split("_t", " ").alias("_w"))
-    sh = words.select("_rep", F.explode(shingles(F.col("_w"))).alias("_s"))
+    work_root(df.sparkSession)
+    sh = words.select("_rep", F.explode(shingles(F.col("_w"))).alias("_s")).checkpoint()
     sizes = sh.groupBy("_rep").agg(F.count(F.lit(1)).alias("_n"))
     sigs = minhash_signatures(sh, "_rep", "_s", wide_family(bands * rows, seed=11))
     keyed = lsh_buckets(sigs, "_rep", bands, rows)
-    heads = keyed.groupBy("_band", "_key").agg(F.min("_rep").alias("_head"))
+    sized = keyed.join(sizes, "_rep").select("_band", "_key", F.col("_rep").alias("src"), F.col("_n").alias("_ns"))
+    shared = sized.groupBy("_band", "_key").agg(F.count(F.lit(1)).alias("_members")).where("_members > 1")
+    members = sized.join(shared.drop("_members"), ["_band", "_key"])
+    parts = members.withColumn("_part", F.pmod(F.xxhash64("src"), F.lit(BUCKET_PARTS)))
+    others = members.withColumnRenamed("src", "dst").withColumnRenamed("_ns", "_nd")
+    others = others.withColumn("_part", F.explode(F.expr(f"sequence(0L, {BUCKET_PARTS - 1}L)")))
+    alike = F.least("_ns", "_nd") >= F.lit(min_similarity) * F.greatest("_ns", "_nd")
     cand = (
-        keyed.join(heads, ["_band", "_key"])
-        .where(F.col("_rep") != F.col("_head"))
-        .select(F.col("_head").alias("src"), F.col("_rep").alias("dst"))
+        parts.join(others, ["_band", "_key", "_part"])
+        .where((F.col("src") < F.col("dst")) & alike)
+        .select("src", "dst")
         .distinct()
     )
     common = (

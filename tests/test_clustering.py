@@ -32,28 +32,26 @@ def test_parse_center_file(spark):
     assert "" not in got and "id" not in got
 
 
-def _assign(spark, lines, max_inline=clustering.MAX_INLINE_CENTERS):
+def _assign(spark, lines):
     sigs = minhash_signatures(golden_edges(spark), "item", "member")
     centers = parse_center_lines(center_lines(spark, lines))
     csigs = clustering.center_signatures(centers, COMPAT, "member")
-    return clustering.assign_clusters(sigs, csigs, "item", max_inline=max_inline)
+    return clustering.assign_clusters(sigs, csigs, "item")
 
 
 def test_assignments_and_ties(spark):
-    for max_inline in (clustering.MAX_INLINE_CENTERS, 0):
-        got = {r["item"]: (r["cluster_id"], r["distance"]) for r in _assign(spark, CENTER_FILE, max_inline).collect()}
-        assert got == {
-            "Mark Knopfler": ("c3", 0.9),
-            "Mark Knopfler & Emmylou Harris": ("c3", 0.0),
-            "Mark Knopfler & Eric Clapton": ("c1", 0.0),
-            "Mark Knopfler & Chet Atkins": ("c1", 1.0),
-        }
+    got = {r["item"]: (r["cluster_id"], r["distance"]) for r in _assign(spark, CENTER_FILE).collect()}
+    assert got == {
+        "Mark Knopfler": ("c3", 0.9),
+        "Mark Knopfler & Emmylou Harris": ("c3", 0.0),
+        "Mark Knopfler & Eric Clapton": ("c1", 0.0),
+        "Mark Knopfler & Chet Atkins": ("c1", 1.0),
+    }
 
 
 def test_header_only_gives_null_clusters(spark):
-    for max_inline in (clustering.MAX_INLINE_CENTERS, 0):
-        rows = _assign(spark, ["id,users"], max_inline).collect()
-        assert len(rows) == 4 and all(r["cluster_id"] is None and r["distance"] is None for r in rows)
+    rows = _assign(spark, ["id,users"]).collect()
+    assert len(rows) == 4 and all(r["cluster_id"] is None and r["distance"] is None for r in rows)
 
 
 def test_rosters_skip_empty_clusters_and_partition_items(spark):
@@ -77,7 +75,7 @@ def test_center_distance_table_agrees_with_assignment(spark):
     sigs = minhash_signatures(golden_edges(spark), "item", "member")
     centers = parse_center_lines(center_lines(spark, CENTER_FILE))
     csigs = clustering.center_signatures(centers, COMPAT, "member")
-    table = clustering.center_distances(sigs, csigs, "item", chunk=2)
+    table = clustering.center_distances(sigs, csigs, "item")
     assert table.count() == 4 * 3
     best = table.groupBy("item").agg(F.min(F.struct("distance", "cluster_id")).alias("b")).select("item", "b.cluster_id")
     assigned = clustering.assign_clusters(sigs, csigs, "item").select("item", "cluster_id")

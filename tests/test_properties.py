@@ -44,7 +44,9 @@ def test_rosters_partition_the_items(spark, rows, centers):
     sigs = minhash_signatures(edges, "item", "member")
     csigs = clustering.center_signatures(center_df, COMPAT, "member")
     assigned = clustering.assign_clusters(sigs, csigs, "item")
-    joined = clustering.assign_clusters(sigs, csigs, "item", max_inline=0)
-    assert sorted(assigned.collect()) == sorted(joined.collect())
+    nearest = {}
+    for item, cluster_id, distance in clustering.center_distances(sigs, csigs, "item").collect():
+        nearest[item] = min(nearest.get(item, (2.0, "")), (distance, cluster_id))
+    assert {r["item"]: (r["distance"], r["cluster_id"]) for r in assigned.collect()} == nearest
     rosters = [i for r in clustering.cluster_rosters(assigned, "item").collect() for i in r["items"]]
     assert sorted(rosters) == sorted({i for i, _ in rows})
