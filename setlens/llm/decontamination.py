@@ -50,14 +50,15 @@ def _windows(texts: DataFrame, key: str) -> DataFrame:
     """``key, place, template, slots``: every window of each text, with the values of its placeholders."""
     words = texts.select(key, _templates(F.col("text"), True).alias("words"))
     words = words.withColumn("template_words", F.transform("words", lambda w: F.when(w.startswith("#"), F.substring(w, 1, 2)).otherwise(w)))
-    placed = words.withColumn("place", F.explode(_starts(F.col("words"), 1)))
-    own = F.slice("words", F.col("place") + 1, WINDOW)
-    return placed.select(
-        key,
-        "place",
-        F.xxhash64(F.slice("template_words", F.col("place") + 1, WINDOW)).alias("template"),
-        F.filter(own, lambda w: w.startswith("#")).alias("slots"),
+    windows = F.transform(
+        _starts(F.col("words"), 1),
+        lambda i: F.struct(
+            i.alias("place"),
+            F.xxhash64(F.slice("template_words", i + 1, WINDOW)).alias("template"),
+            F.filter(F.slice("words", i + 1, WINDOW), lambda w: w.startswith("#")).alias("slots"),
+        ),
     )
+    return words.select(key, F.inline(windows))
 
 
 def _text_key(text: str = "text") -> Column:
