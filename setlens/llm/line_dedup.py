@@ -17,7 +17,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from setlens.llm.hamming import bits_apart, crowded_buckets, linked_groups
+from setlens.llm.hamming import crowded_buckets, linked_groups
 from setlens.llm.joins import sized
 from setlens.storage import new_run_dir, work_root
 
@@ -89,12 +89,11 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     lines = _lines(docs)
     prints = _fingerprints(lines).checkpoint()
     crowded = crowded_buckets(prints.select("id", "fp"), _block_keys(F.col("fp")))
-    maybe = crowded.where((F.col("n") > 2) | (bits_apart("fp", "first_fp") <= MAX_BITS) & (F.col("id") != F.col("first_id")))
-    wanted = prints.where("n > 1").select("id").union(maybe.select("id")).union(maybe.select("first_id")).distinct().checkpoint()
+    near = linked_groups(crowded, MAX_BITS).select("id").checkpoint()  # only these need their words compared
+    wanted = prints.where("n > 1").select("id").union(near).distinct().checkpoint()
     path = new_run_dir(spark, "line-places")
     lines.join(sized(wanted, 1_500_000), "id", "left_semi").write.parquet(path)
     found = spark.read.parquet(path)
-    near = maybe.select("id").union(maybe.select("first_id")).distinct().checkpoint()
     texts = found.join(sized(near), "id", "left_semi").groupBy("id").agg(F.first("words").alias("words"))
     texts = texts.select("id", _letter_a_word("words").alias("letters")).checkpoint()
 
