@@ -7,7 +7,7 @@ that ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setlens.llm.decontamination import contaminated_documents
@@ -49,13 +49,15 @@ def lines_in_several_places(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_lines(read_table(spark, folder, "documents"))
 
 
+def _spans_of_kind(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets: counts by kind, all spans, and a digest of the spans."""
     found = find_secrets(read_table(spark, folder, "documents"))
     listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=rule.kind: s["kind"] == kind)).cast("long").alias(f"n_{rule.kind}") for rule in RULES
-    ]
+    counts = [_spans_of_kind(rule.kind).alias(f"n_{rule.kind}") for rule in RULES]
     return found.select("doc_id", *counts, F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
 
 
