@@ -7,9 +7,8 @@ paths per round. Labels only decrease, so the loop ends; it stops when no
 label changes, leaving each component labelled with its smallest node.
 
 Each round is two joins and an aggregate. The edge list and every round's
-labels are saved with a reliable checkpoint to the session's checkpoint
-folder, so no round recomputes the edges and a lost executor never replays
-the loop.
+labels are written to the session's shared work folder, so no round recomputes
+the edges and a lost executor never replays the loop.
 """
 
 from __future__ import annotations
@@ -17,42 +16,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setlens.storage import work_root
+from setlens.storage import stored
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component``: the component label is the smallest node id in it."""
-    work_root(edges.sparkSession)
-    both = (
+    both = stored(
         edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
         .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        "edges",
     )
-    labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint()
+    labels = stored(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node"), "labels")
     while True:
-        spread = (
-            both.join(labels.withColumnRenamed("node", "b"), "b")
-            .groupBy("a")
-            .agg(F.min("label").alias("_nl"))
-            .withColumnRenamed("a", "node")
+        spread = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("_nl"))
+        near = labels.join(spread.withColumnRenamed("a", "node"), "node").select(
+            "node", F.col("label").alias("_old"), F.least("label", "_nl").alias("label")
         )
-        spread_in = labels.join(spread, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label")
-        )
-        parent = spread_in.select(F.col("node").alias("label"), F.col("label").alias("_pl"))
-        updated = (
-            spread_in.join(parent, "label", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "_old"), "node")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
+        parent = near.select(F.col("node").alias("label"), F.col("label").alias("_pl"))
+        updated = near.join(parent, "label").select("node", "_old", F.least("label", "_pl").alias("label"))
+        updated = stored(updated, "labels")
+        labels = updated.select("node", "label")
+        if updated.where("label != _old").isEmpty():
             return labels.withColumnRenamed("label", "component")
