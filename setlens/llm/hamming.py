@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from setlens.llm.joins import sized
 from setlens.operators.components import connected_components
-from setlens.storage import work_root
+from setlens.storage import stored
 
 
 def bits_apart(a: str, b: str) -> Column:
@@ -33,12 +33,11 @@ def crowded_buckets(items: DataFrame, keys: Column) -> DataFrame:
     ``items`` has distinct non-null ``id`` (long) and ``fp`` (long), ``keys`` is an
     array of longs, and the ``first`` member is the one with the smallest id.
     """
-    work_root(items.sparkSession)
     members = items.select("id", "fp", F.explode(keys).alias("key"))
-    firsts = members.groupBy("key").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
-    crowded = members.join(sized(firsts, 1_500_000), "key").checkpoint()
+    firsts = stored(members.groupBy("key").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    crowded = stored(members.join(sized(firsts), "key"))
     first_prints = crowded.where("id = first_id").select("key", F.col("fp").alias("first_fp"))
-    return crowded.join(first_prints, "key").checkpoint()
+    return stored(crowded.join(first_prints, "key"))
 
 
 def linked_groups(crowded: DataFrame, max_bits: int, verify: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -57,15 +56,14 @@ def linked_groups(crowded: DataFrame, max_bits: int, verify: Callable[[DataFrame
         "key", "id", "fp", "first_id", F.coalesce("component", "id").alias("group")
     )
     of_first = grouped.where("id = first_id").select("key", F.col("group").alias("first_group"))
-    apart = grouped.join(of_first, "key").where("group != first_group").checkpoint()
+    apart = grouped.join(of_first, "key").where("group != first_group")
     others = grouped.select("key", F.col("id").alias("b"), F.col("fp").alias("fp_b"), F.col("group").alias("group_b"))
-    crossing = (
+    crossing = stored(
         apart.select("key", F.col("id").alias("a"), "fp", F.col("group").alias("group_a"))
         .join(others, "key")
         .where((F.col("group_a") != F.col("group_b")) & (bits_apart("fp", "fp_b") <= max_bits))
         .select("a", "b", "group_a", "group_b")
         .distinct()
-        .checkpoint()
     )
     kept = crossing.join(check(crossing.select("a", "b")), ["a", "b"]) if verify else crossing
     merged = connected_components(kept.select("group_a", "group_b").distinct(), "group_a", "group_b")

@@ -6,8 +6,9 @@ in at most three bits and their edit similarity is high enough. The 64
 bits are cut into five blocks; three differing bits leave at least two blocks
 equal, so pairs of blocks are the join keys. Connected lines form a group.
 
-Everything runs as SQL expressions. Fingerprint bits are counted for two bits at
-once in the halves of a 64-bit sum.
+Everything runs as SQL expressions. Fingerprint bits are counted for four bits at
+once in the quarters of a 64-bit sum, or for two at once where a line may have too
+many words for that.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from setlens.llm.hamming import crowded_buckets, linked_groups
 from setlens.llm.joins import sized
-from setlens.storage import new_run_dir, work_root
+from setlens.storage import stored
 
 MAX_BITS = 3
 _BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
@@ -37,24 +38,32 @@ def _lines(docs: DataFrame) -> DataFrame:
     return each.select("row", "doc_id", "line_no", F.xxhash64(words).alias("id"), words.alias("words")).where("words != ''")
 
 
-def _fingerprints(lines: DataFrame) -> DataFrame:
-    """``id, fp, n`` for each distinct line: a bit is set if more than half of the words' hashes have it.
+def _line_fingerprints(lines: DataFrame, at_once: int) -> DataFrame:
+    """``id, fp`` of every line: a bit is set if more than half of the words' hashes have it.
 
-    Copies of a line only multiply its sums, so no text is shuffled. They are
-    counted in 4,096 parts, which give the same fingerprint, so that no sum overflows.
+    Each 64-bit sum has ``at_once`` counters, so no text is shuffled.
     """
-    pair = (1 << 32) | 1
-    part = F.pmod("row", F.lit(4096)).alias("part")
-    words = lines.select("id", part, F.posexplode(F.split("words", " ")).alias("place", "word"))
-    words = words.select("id", "part", F.when(F.col("place") == 0, 1).otherwise(0).alias("first"), F.xxhash64("word").alias("h"))
-    sums = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(pair))).alias(f"s{i}") for i in range(32)]
-    counted = words.groupBy("id", "part").agg(F.count(F.lit(1)).alias("words"), F.sum("first").alias("n"), *sums)
+    width = 64 // at_once
+    ones = F.lit(sum(1 << width * k for k in range(at_once)))
+    numbered = lines.withColumn("line", F.monotonically_increasing_id())  # before the words are listed
+    words = numbered.select("id", "line", F.explode(F.split("words", " ")).alias("word"))
+    words = words.select("id", "line", F.xxhash64("word").alias("h"))
+    sums = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(ones)).alias(f"s{i}") for i in range(width)]
+    counted = words.groupBy("id", "line").agg(F.count(F.lit(1)).alias("words"), *sums)
     bits = F.lit(0).cast("long")
-    for i in range(32):
-        low, high = F.col(f"s{i}").bitwiseAND(F.lit((1 << 32) - 1)), F.shiftrightunsigned(f"s{i}", 32)
-        for place, count in ((i, low), (i + 32, high)):
-            bits = bits.bitwiseOR(F.shiftleft((2 * count > F.col("words")).cast("long"), place))
-    return counted.select("id", "n", bits.alias("fp")).groupBy("id").agg(F.max("fp").alias("fp"), F.sum("n").alias("n"))
+    for i in range(width):
+        for k in range(at_once):
+            count = F.shiftrightunsigned(f"s{i}", width * k).bitwiseAND(F.lit((1 << width) - 1).cast("long"))
+            bits = bits.bitwiseOR(F.shiftleft((2 * count > F.col("words")).cast("long"), i + width * k))
+    return counted.select("id", bits.alias("fp"))
+
+
+def _fingerprints(docs: DataFrame) -> DataFrame:
+    """``id, fp, n`` for each distinct line of ``docs``; ``n`` counts its copies."""
+    many_words = F.length("text") >= 1 << 16
+    short, long = _lines(docs.where(~many_words)), _lines(docs.where(many_words))
+    each = _line_fingerprints(short, 4).union(_line_fingerprints(long, 2))
+    return each.groupBy("id").agg(F.max("fp").alias("fp"), F.count(F.lit(1)).alias("n"))
 
 
 def _block_keys(fp: Column) -> Column:
@@ -84,32 +93,26 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     edited words over the longer line's words. Null texts have no lines; lines without a
     letter or digit are never repeated lines.
     """
-    spark = docs.sparkSession
-    work_root(spark)
-    lines = _lines(docs)
-    prints = _fingerprints(lines).checkpoint()
-    crowded = crowded_buckets(prints.select("id", "fp"), _block_keys(F.col("fp")))
-    near = linked_groups(crowded, MAX_BITS).select("id").checkpoint()  # only these need their words compared
-    wanted = prints.where("n > 1").select("id").union(near).distinct().checkpoint()
-    path = new_run_dir(spark, "line-places")
-    lines.join(sized(wanted, 1_500_000), "id", "left_semi").write.parquet(path)
-    found = spark.read.parquet(path)
+    prints = stored(_fingerprints(docs), "line-prints")
+    keys = _block_keys(F.col("fp"))
+    near = stored(linked_groups(crowded_buckets(prints.select("id", "fp"), keys), MAX_BITS).select("id"))
+    wanted = stored(prints.where("n > 1").select("id").union(near).distinct())
+    found = stored(_lines(docs).join(sized(wanted), "id", "left_semi"), "line-places")
     texts = found.join(sized(near), "id", "left_semi").groupBy("id").agg(F.first("words").alias("words"))
-    texts = texts.select("id", _letter_a_word("words").alias("letters")).checkpoint()
+    texts = stored(texts.select("id", _letter_a_word("words").alias("letters")))
 
     def similar(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.checkpoint()
-        needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().checkpoint()
-        few = texts.join(sized(needed), "id", "left_semi")
-        left, right = (few.select(F.col("id").alias(x), F.col("letters").alias(f"letters_{x}")) for x in "ab")
+        left, right = (texts.select(F.col("id").alias(x), F.col("letters").alias(f"letters_{x}")) for x in "ab")
         most = F.floor((1 - min_similarity) * F.greatest(F.length("letters_a"), F.length("letters_b"))).cast("int")
         edits = F.expr("levenshtein(letters_a, letters_b, most)")  # -1 if there are more
-        return pairs.join(left, "a").join(right, "b").withColumn("most", most).where(edits >= 0).select("a", "b").checkpoint()
+        return stored(pairs.join(left, "a").join(right, "b").withColumn("most", most).where(edits >= 0).select("a", "b"))
 
+    # Only lines with a near fingerprint can be linked, so their buckets are far smaller.
+    crowded = crowded_buckets(prints.select("id", "fp").join(sized(near), "id", "left_semi"), keys)
     groups = linked_groups(crowded, MAX_BITS, similar).select("id", F.col("component").alias("group_id"))
     repeated = prints.where("n > 1").select("id").join(groups, "id", "full").select("id", F.coalesce("group_id", "id").alias("group_id"))
     place = F.struct("doc_id", "row", "line_no")
-    members = found.drop("words").join(sized(repeated.checkpoint()), "id").select("row", "doc_id", "line_no", "group_id").checkpoint()
+    members = stored(found.drop("words").join(sized(stored(repeated)), "id").select("row", "doc_id", "line_no", "group_id"))
     keepers = members.groupBy("group_id").agg(F.min(place).alias("keeper"))
     return members.join(keepers, "group_id").select("row", "doc_id", "line_no", "group_id", place.eqNullSafe(F.col("keeper")).alias("kept"))
 
@@ -119,11 +122,8 @@ def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFra
 
     ``n_chars``, if there is one, becomes the new length of the texts that change.
     """
-    spark = docs.sparkSession
-    path = new_run_dir(spark, "dropped-lines")
     gone = repeated_lines(docs, min_similarity).where("NOT kept")
-    gone.groupBy(F.col("row").alias("_row")).agg(F.collect_set("line_no").alias("_gone")).write.parquet(path)
-    gone = spark.read.parquet(path)
+    gone = stored(gone.groupBy(F.col("row").alias("_row")).agg(F.collect_set("line_no").alias("_gone")), "dropped-lines")
     joined = docs.withColumn("_own", _row_key()).join(sized(gone, 100_000), F.col("_own") == F.col("_row"), "left")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left)

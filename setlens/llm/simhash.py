@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setlens.llm.hamming import crowded_buckets, linked_groups
-from setlens.storage import work_root
+from setlens.storage import stored
 
 SEGMENTS, SEGMENT_BITS = 8, 8
 _CHUNK = 1 << 16
@@ -87,11 +87,10 @@ def simhash_groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFr
     have fingerprint 0. Repeated rows keep their own row. A null id stays null and
     never names a group that has another id.
     """
-    work_root(docs.sparkSession)
     keyed = docs.select(F.col("doc_id").cast("long"), _row_key().alias("row"), "text")
-    marked = keyed.mapInArrow(_fingerprints(shingle_words), "doc_id long, row long, fp long").checkpoint()
+    marked = stored(keyed.mapInArrow(_fingerprints(shingle_words), "doc_id long, row long, fp long"))
     document = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row")
-    distinct = marked.groupBy("fp").agg(F.min(document).alias("first")).checkpoint()
+    distinct = stored(marked.groupBy("fp").agg(F.min(document).alias("first")))
     crowded = crowded_buckets(distinct.select(F.col("fp").alias("id"), "fp"), chain_keys(F.col("fp"), max_bits))
     groups = linked_groups(crowded, max_bits)
     named = distinct.join(groups.withColumnRenamed("id", "fp"), "fp", "left").select(
