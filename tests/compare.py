@@ -3,6 +3,7 @@
 import math
 import os
 from collections import Counter
+from datetime import datetime
 
 import duckdb
 
@@ -21,6 +22,8 @@ def duck(folder):
 def norm(v):
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, 12)
+    if isinstance(v, datetime) and v.tzinfo:
+        return v.astimezone().replace(tzinfo=None)  # local time, as Spark collects it
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
@@ -39,6 +42,8 @@ DUCK_TYPES = {
     "BIGINT": "bigint",
     "DOUBLE": "double",
     "INTEGER": "int",
+    "DATE": "date",
+    "TIMESTAMP WITH TIME ZONE": "timestamp",
     "VARCHAR[]": "array<string>",
     "BIGINT[]": "array<bigint>",
 }
