@@ -7,9 +7,8 @@ question or a re-parameterised copy of it. In a real copy, each name or number o
 the item is replaced by the same value wherever it occurs; if not, the template
 match is a coincidence.
 
-All windows of the items are hashed, but only every fourth window of a document.
-A stretch of 11 common words always holds such a window. The few texts that share
-one are then compared window by window.
+All windows of items and documents are hashed. The few texts that share one with an
+item are then compared window by window.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from setlens.storage import new_run_dir
 
-WINDOW, STRIDE = 8, 4
+WINDOW = 8
 #: So large a share of an item's slot values with several values in a document is no copy.
 MAX_MIXED = 0.2
 #: Units that turn into a placeholder when they follow a number.
@@ -41,9 +40,9 @@ def _templates(text: Column, with_values: bool) -> Column:
     return F.split(F.trim(plain), " ")
 
 
-def _starts(words: Column, step: int) -> Column:
+def _starts(words: Column) -> Column:
     last = F.size(words) - WINDOW
-    return F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step))).otherwise(F.array().cast("array<int>"))
+    return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
 
 def _windows(texts: DataFrame, key: str) -> DataFrame:
@@ -51,7 +50,7 @@ def _windows(texts: DataFrame, key: str) -> DataFrame:
     words = texts.select(key, _templates(F.col("text"), True).alias("words"))
     words = words.withColumn("template_words", F.transform("words", lambda w: F.when(w.startswith("#"), F.substring(w, 1, 2)).otherwise(w)))
     windows = F.transform(
-        _starts(F.col("words"), 1),
+        _starts(F.col("words")),
         lambda i: F.struct(
             i.alias("place"),
             F.xxhash64(F.slice("template_words", i + 1, WINDOW)).alias("template"),
@@ -79,9 +78,9 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5)
     wanted = spark.read.parquet(path)
 
     words = docs.where("text IS NOT NULL").select(_text_key().alias("text_key"), _templates(F.col("text"), False).alias("words"))
-    hashes = F.transform(_starts(F.col("words"), STRIDE), lambda i: F.xxhash64(F.slice("words", i + 1, WINDOW)))
-    sampled = words.select("text_key", F.explode(hashes).alias("template"))
-    suspects = sampled.join(wanted.select("template").distinct(), "template", "left_semi").select("text_key").distinct()
+    hashes = F.transform(_starts(F.col("words")), lambda i: F.xxhash64(F.slice("words", i + 1, WINDOW)))
+    searched = words.select("text_key", F.explode(hashes).alias("template"))
+    suspects = searched.join(wanted.select("template").distinct(), "template", "left_semi").select("text_key").distinct()
 
     path = new_run_dir(spark, "suspect-texts")
     suspects.write.parquet(path)
