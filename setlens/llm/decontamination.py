@@ -5,7 +5,8 @@ words inside a sentence become typed placeholders, the rest is lower-cased words
 A benchmark item and a document that share windows of template words share a
 question or a re-parameterised copy of it. In a real copy, each name or number of
 the item is replaced by the same value wherever it occurs; if not, the template
-match is a coincidence.
+match is a coincidence. A document can hold several copies with other values, so
+each place where the item may start is judged by itself.
 
 All windows of items and documents are hashed. The few texts that share one with an
 item are then compared window by window.
@@ -16,9 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from setlens.storage import new_run_dir
+from setlens.storage import new_run_dir, stored
 
 WINDOW = 8
+#: So many words more or fewer may stand before a part of a copy than in the item.
+SHIFT = 8
+#: No copy starts here.
+ANYWHERE = -(1 << 31)
 #: So large a share of an item's slot values with several values in a document is no copy.
 MAX_MIXED = 0.2
 #: Units that turn into a placeholder when they follow a number.
@@ -64,6 +69,20 @@ def _text_key(text: str = "text") -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def _copies(matches: DataFrame) -> DataFrame:
+    """``text_key, item, copy, place, pairs``: for each possible copy, one match of each window of the item.
+
+    A copy is named by the place where it starts. Where words were put in or left
+    out, the match nearest to the copy's own line-up counts. As larger parts can be
+    moved apart, all matches of the text together are one more possible copy, ``ANYWHERE``.
+    """
+    starts = F.transform(F.sequence(F.lit(-SHIFT), F.lit(SHIFT)), lambda d: F.struct((F.col("start") + d).alias("copy"), F.abs(d).alias("off")))
+    anywhere = F.array(F.struct(F.lit(ANYWHERE).alias("copy"), F.lit(0).alias("off")))
+    each = matches.select("text_key", "item", "place", "start", "pairs", F.inline(F.concat(starts, anywhere)))
+    nearest = F.min_by("pairs", F.struct("off", "start")).alias("pairs")
+    return each.groupBy("text_key", "item", "copy", "place").agg(nearest)
+
+
 def leaked_texts(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
     """``text_key, item_id, share`` for each distinct text of ``docs`` that holds an item of ``benchmark``.
 
@@ -86,21 +105,27 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5)
     suspects.write.parquet(path)
     texts = docs.select("text", _text_key().alias("text_key")).join(spark.read.parquet(path), "text_key", "left_semi")
     texts = texts.groupBy("text_key").agg(F.first("text").alias("text"))
-    found = _windows(texts, "text_key").select("text_key", "template", F.col("slots").alias("own_slots"))
-    matches = found.join(wanted, "template").select("text_key", "item", "place", F.arrays_zip("slots", "own_slots").alias("pairs"))
+    found = _windows(texts, "text_key").select("text_key", "template", F.col("slots").alias("own_slots"), F.col("place").alias("own_place"))
+    start = (F.col("own_place") - F.col("place")).alias("start")
+    matches = found.join(wanted, "template").select("text_key", "item", "place", start, F.arrays_zip("slots", "own_slots").alias("pairs"))
 
     totals = wanted.groupBy("item").agg(F.count_distinct("place").alias("windows"))
-    shares = matches.groupBy("text_key", "item").agg(F.count_distinct("place").alias("found")).join(totals, "item")
-    values = matches.select("text_key", "item", F.explode("pairs").alias("pair")).distinct()
+    share = F.col("found") / F.col("windows")
+    enough = matches.groupBy("text_key", "item").agg(F.count_distinct("place").alias("found")).join(totals, "item")
+    matches = matches.join(enough.where(share >= min_share).select("text_key", "item"), ["text_key", "item"], "left_semi")
+
+    copy = ["text_key", "item", "copy"]
+    placed = stored(_copies(matches), "leak-places")
+    shares = placed.groupBy(copy).agg(F.count(F.lit(1)).alias("found")).join(totals, "item")
+    values = placed.select(*copy, F.explode("pairs").alias("pair")).distinct()
     mixed = (
-        values.groupBy("text_key", "item", "pair.slots")
+        values.groupBy(*copy, "pair.slots")
         .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("text_key", "item")
+        .groupBy(copy)
         .agg(F.avg(F.when(F.col("n") > 1, 1.0).otherwise(0.0)).alias("mixed"))
     )
-    share = F.col("found") / F.col("windows")
     return (
-        shares.join(mixed, ["text_key", "item"], "left")
+        shares.join(mixed, copy, "left")
         .where((share >= min_share) & (F.coalesce("mixed", F.lit(0.0)) < MAX_MIXED))
         .groupBy("text_key", F.col("item.item_id").alias("item_id"))
         .agg(F.max(share).alias("share"))
