@@ -33,18 +33,21 @@ UNITS = (
 )
 
 
-def _templates(text: Column, with_values: bool) -> Column:
-    """Words in order. Placeholders start with ``#`` and a letter for their type, then the value if asked for."""
-    value = "$1" if with_values else ""
+def _words(text: Column) -> Column:
+    """Words in order. Placeholders start with ``#`` and a letter for their type, then the value."""
     text = F.replace(text, F.lit("#"), F.lit(" "))
-    text = F.regexp_replace(text, r"(?<=[\p{Ll},;] )(\p{Lu}\p{Ll}+)", f"#a{value}")
-    text = F.regexp_replace(text, r"(?<![\p{L}\p{N}#])(\p{N}+)", f"#n{value}")
-    unit = "$2" if with_values else ""
-    text = F.regexp_replace(text, rf"(#n\p{{N}}*) ?((?i:{UNITS}))(?![\p{{L}}\p{{N}}/])", f"$1 #u{unit}")
-    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}#]+", " ")
+    text = F.regexp_replace(text, r"(?<=[\p{Ll},;] )(\p{Lu}\p{Ll}+)", "#a$1")
+    text = F.regexp_replace(text, r"(?<![\p{L}\p{N}#])(\p{N}+)", "#n$1")
+    text = F.regexp_replace(text, rf"(#n\p{{N}}*) ?((?i:{UNITS}))(?![\p{{L}}\p{{N}}/])", "$1 #u$2")
+    plain = F.regexp_replace(F.lower(text), r"(?:(?!(?<=#ukm)/h)[^\p{L}\p{M}\p{N}#])+", " ")
     return F.split(F.trim(plain), " ")
 
 
+def _template(words: Column) -> Column:
+    """``words`` with placeholders cut to their type."""
+    return F.transform(words, lambda w: F.when(w.startswith("#"), F.substring(w, 1, 2)).otherwise(w))
+
+
 def _starts(words: Column) -> Column:
     last = F.size(words) - WINDOW
     return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
@@ -52,8 +55,8 @@ def _starts(words: Column) -> Column:
 
 def _windows(texts: DataFrame, key: str) -> DataFrame:
     """``key, place, template, slots``: every window of each text, with the values of its placeholders."""
-    words = texts.select(key, _templates(F.col("text"), True).alias("words"))
-    words = words.withColumn("template_words", F.transform("words", lambda w: F.when(w.startswith("#"), F.substring(w, 1, 2)).otherwise(w)))
+    words = texts.select(key, _words(F.col("text")).alias("words"))
+    words = words.withColumn("template_words", _template(F.col("words")))
     windows = F.transform(
         _starts(F.col("words")),
         lambda i: F.struct(
@@ -96,7 +99,7 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5)
     _windows(items, "item").write.parquet(path)  # its size on disk lets the planner decide how to join
     wanted = spark.read.parquet(path)
 
-    words = docs.where("text IS NOT NULL").select(_text_key().alias("text_key"), _templates(F.col("text"), False).alias("words"))
+    words = docs.where("text IS NOT NULL").select(_text_key().alias("text_key"), _template(_words(F.col("text"))).alias("words"))
     hashes = F.transform(_starts(F.col("words")), lambda i: F.xxhash64(F.slice("words", i + 1, WINDOW)))
     searched = words.select("text_key", F.explode(hashes).alias("template"))
     suspects = searched.join(wanted.select("template").distinct(), "template", "left_semi").select("text_key").distinct()
