@@ -1,7 +1,9 @@
 """Benchmark items that leaked into documents, also with other numbers, names or units.
 
 Texts are reduced to templates: numbers, units after numbers, and capitalised
-words inside a sentence become typed placeholders, the rest is lower-cased words.
+words become typed placeholders, the rest is lower-cased words. Not every capitalised
+word is a name, and copies can differ in case, so texts are also read with these
+words as plain ones.
 A benchmark item and a document that share windows of template words share a
 question or a re-parameterised copy of it. In a real copy, each name or number of
 the item is replaced by the same value wherever it occurs; if not, the template
@@ -36,13 +38,19 @@ UNITS = (
 def _words(text: Column) -> Column:
     """Words in order. Placeholders start with ``#`` and a letter for their type, then the value."""
     text = F.replace(text, F.lit("#"), F.lit(" "))
-    text = F.regexp_replace(text, r"(?<=[\p{Ll},;] )(\p{Lu}\p{Ll}+)", "#a$1")
+    text = F.regexp_replace(text, r"(?<![\p{L}\p{M}\p{N}#])(\p{Lu}\p{Ll}+)", "#a$1")
     text = F.regexp_replace(text, r"(?<![\p{L}\p{N}#])(\p{N}+)", "#n$1")
     text = F.regexp_replace(text, rf"(#n\p{{N}}*) ?((?i:{UNITS}))(?![\p{{L}}\p{{N}}/])", "$1 #u$2")
     plain = F.regexp_replace(F.lower(text), r"(?:(?!(?<=#ukm)/h)[^\p{L}\p{M}\p{N}#])+", " ")
     return F.split(F.trim(plain), " ")
 
 
+def _readings(texts: DataFrame) -> DataFrame:
+    """``texts`` with their ``words`` and, if there are names, once more with these as plain words."""
+    plain = F.transform("words", lambda w: F.when(w.startswith("#a"), F.substring(w, 3, 1 << 30)).otherwise(w))
+    return texts.withColumn("words", F.explode(F.array_distinct(F.array("words", plain))))
+
+
 def _template(words: Column) -> Column:
     """``words`` with placeholders cut to their type."""
     return F.transform(words, lambda w: F.when(w.startswith("#"), F.substring(w, 1, 2)).otherwise(w))
@@ -55,7 +63,7 @@ def _starts(words: Column) -> Column:
 
 def _windows(texts: DataFrame, key: str) -> DataFrame:
     """``key, place, template, slots``: every window of each text, with the values of its placeholders."""
-    words = texts.select(key, _words(F.col("text")).alias("words"))
+    words = _readings(texts.select(key, _words(F.col("text")).alias("words")))
     words = words.withColumn("template_words", _template(F.col("words")))
     windows = F.transform(
         _starts(F.col("words")),
@@ -99,7 +107,8 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5)
     _windows(items, "item").write.parquet(path)  # its size on disk lets the planner decide how to join
     wanted = spark.read.parquet(path)
 
-    words = docs.where("text IS NOT NULL").select(_text_key().alias("text_key"), _template(_words(F.col("text"))).alias("words"))
+    words = _readings(docs.where("text IS NOT NULL").select(_text_key().alias("text_key"), _words(F.col("text")).alias("words")))
+    words = words.withColumn("words", _template(F.col("words")))
     hashes = F.transform(_starts(F.col("words")), lambda i: F.xxhash64(F.slice("words", i + 1, WINDOW)))
     searched = words.select("text_key", F.explode(hashes).alias("template"))
     suspects = searched.join(wanted.select("template").distinct(), "template", "left_semi").select("text_key").distinct()
