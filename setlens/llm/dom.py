@@ -8,11 +8,18 @@ from html.parser import HTMLParser
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HIDDEN = frozenset(
-    "head title script style noscript template svg math iframe object canvas audio video select button textarea".split()
+    "head title script style noscript template svg annotation annotation-xml iframe object canvas audio video select button"
+    " textarea".split()
 )
+#: What can stand in a head; anything else ends it.
+_IN_HEAD = frozenset("html head base basefont bgsound link meta title script style noscript template".split())
+#: Elements that can close themselves, as in ``<svg/>``.
+_SELF_CLOSING = frozenset("svg annotation annotation-xml".split())
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong"
-    " sub sup time tt u var img br wbr picture source track input td th".split()
+    " sub sup time tt u var img br wbr picture source track input td th"
+    " math maction menclose merror mfenced mfrac mi mlabeledtr mmultiscripts mn mo mover mpadded mphantom mprescripts mroot"
+    " mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
 _CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "tbody": {"thead", "tbody"}, "option": {"option"},
@@ -74,17 +81,19 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._hidden:
-            if tag == "body":
+            in_head = self._hidden == ["head"]
+            if tag == "body" or in_head and tag not in _IN_HEAD:
                 self._hidden.clear()
-            elif tag == self._hidden[-1] and tag not in _VOID:
-                self._hidden.append(tag)
-            return
+            else:
+                if tag == self._hidden[-1] or in_head and tag in _HIDDEN:
+                    self._hidden.append(tag)
+                return
         if tag in _HIDDEN:
             self._parts.append(" ")
             self._hidden.append(tag)
             return
         if tag in _INLINE:
-            if tag in ("br", "td", "th"):
+            if tag in ("br", "td", "th", "mtd"):
                 self._parts.append(" ")
             elif tag == "a":
                 self._links += 1
@@ -109,11 +118,15 @@ class Page(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in _SELF_CLOSING:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if self._hidden:
             if tag == self._hidden[-1]:
                 self._hidden.pop()
+            elif tag == "head" == self._hidden[0]:
+                self._hidden.clear()
         elif tag == "a":
             self._links = max(0, self._links - 1)
         elif tag not in _INLINE:
@@ -124,6 +137,8 @@ class Page(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self._hidden == ["head"] and not data.isspace():
+            self._hidden.clear()
         if not self._hidden:
             self._parts.append(data)
             element = self.elements[self._open[-1][1]]
