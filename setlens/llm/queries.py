@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setlens.llm.decontamination import contaminated_documents
+from setlens.llm.jaccard_join import jaccard_groups
 from setlens.llm.length_histogram import length_histogram, with_suffix_sums
 from setlens.llm.line_dedup import repeated_lines
 from setlens.llm.main_text import main_texts
@@ -84,3 +85,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents as token-id files and lists the documents as read back from the files."""
     return token_file_round_trip(read_table(spark, folder, "documents"), default_tokenizer())
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents connected by links of at least 80 % common five-word shingles."""
+    return jaccard_groups(read_table(spark, folder, "documents"))
