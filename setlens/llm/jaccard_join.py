@@ -13,6 +13,10 @@ that product is never computed:
    same size, since sets of too different sizes can't be similar, and its matrix product
    accumulates their overlaps.
 
+Steps 3 and 4 run twice. The first time they count only common rare shingles. As that
+bounds the whole overlap, most classes that merely share a passage drop out, and
+whole sets are only compared for the others.
+
 Rare means rare in all documents: shingles are counted in 2^32 slots, and the most
 frequent slots are known to every task. The order only steers the work. Any order finds
 the same links.
@@ -41,10 +45,13 @@ LOWEST_LEVEL = 4
 #: Shingles and classes on one side of a block, on average.
 BLOCK_SHINGLES, BLOCK_ROWS = 1 << 20, 2048
 _COLUMNS = 4096
+#: Hashes have 57 bits, so that a level fits in front of them.
+HASH_BITS = 57
+_SHIFT, _SLOT = np.uint64(64 - HASH_BITS), np.uint64(HASH_BITS - 32)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
-    """Each text's distinct shingles as sorted unsigned 64-bit hashes. Only A-Z are lower-cased.
+    """Each text's distinct shingles as sorted hashes. Only A-Z are lower-cased.
 
     A text with fewer than ``size`` words has one shingle, the whole text, and one without words has none.
     """
@@ -58,10 +65,10 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     found = []
     for start, stop in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         if stop - start >= size:
-            found.append(np.unique(summed[start : stop - size + 1]))
+            found.append(np.unique(summed[start : stop - size + 1] >> _SHIFT))
         else:  # the number of words keeps it apart from longer shingles
             own = hashes[start:stop] * factors[: stop - start]
-            found.append((own.sum(keepdims=True) * factors[-1:] + np.uint64(stop - start))[: stop - start])
+            found.append((own.sum(keepdims=True) * factors[-1:] + np.uint64(stop - start))[: stop - start] >> _SHIFT)
     return found
 
 
@@ -70,7 +77,7 @@ def _count_slots(size: int):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed(sets: list[np.ndarray]) -> pa.RecordBatch:
-            slots = np.sort((np.concatenate(sets) >> np.uint64(32)).astype(np.uint32))
+            slots = np.sort((np.concatenate(sets) >> _SLOT).astype(np.uint32))
             parts = slots >> PART_BITS
             starts = np.flatnonzero(np.diff(parts, prepend=parts[0] ^ 1))
             cut = [x.tobytes() for x in np.split(slots, starts[1:])]
@@ -122,11 +129,11 @@ def _rare_first(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
             break
         lowest = level
     known = frequent.where(F.col("level") >= lowest).toPandas().sort_values("slot")
-    return known["slot"].to_numpy(np.uint32), known["level"].to_numpy(np.int8)
+    return known["slot"].to_numpy(np.uint32), known["level"].to_numpy(np.uint64)
 
 
 def _list_rare(size: int, percent: int, frequent):
-    """``doc_id, set_key, n, rare``: the key stands for the whole set, ``rare`` has its rarest shingles."""
+    """``doc_id, set_key, n, rare``: the key stands for the whole set, ``rare`` has its rarest shingles in order."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots, levels = frequent.value
@@ -138,9 +145,9 @@ def _list_rare(size: int, percent: int, frequent):
                     keys.append(xxhash.xxh3_128_digest(own.tobytes()))
                     n = len(own)
                     if len(slots) and n:
-                        mine = (own >> np.uint64(32)).astype(np.uint32)
+                        mine = (own >> _SLOT).astype(np.uint32)
                         at = np.minimum(np.searchsorted(slots, mine), len(slots) - 1)
-                        own = own[np.argsort(np.where(slots[at] == mine, levels[at], 0), kind="stable")]
+                        own = np.sort(np.where(slots[at] == mine, levels[at], np.uint64(0)) << np.uint64(HASH_BITS) | own)
                     rare.append(own[: n - -(-percent * n // 100) + 1].view(np.int64))
                 offsets = np.cumsum([0, *map(len, rare)])
                 listed = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(rare)))
@@ -206,17 +213,23 @@ def spanning_links(linked: np.ndarray) -> Iterator[tuple[int, int]]:
             waiting += rows.tolist()
 
 
+def _unseen(sizes: np.ndarray, own: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """How many shingles of each own set may lie behind the last one known of each other set."""
+    ends = np.array([x[-1] for x in others])
+    return np.stack([n - np.searchsorted(x, ends, side="right") for n, x in zip(sizes, own)])
+
+
 def _link_block(percent: int):
     def link(table: pa.Table) -> pa.Table:
         sides = [table.filter(pc.equal(table.column("odd"), odd)) for odd in (True, False)]
         sets = [[x.values.to_numpy() for x in side.column("shingles")] for side in sides]
-        ids = [side.column("id").to_numpy() for side in sides]
+        ids, sizes = ([side.column(c).to_numpy() for side in sides] for c in ("id", "n"))
         found = []
         if sets[0] and sets[1]:
-            shared = overlaps(*sets)
-            sizes = [np.array([*map(len, x)]) for x in sets]
+            shared = overlaps(*sets) + np.minimum(_unseen(sizes[0], *sets), _unseen(sizes[1], *sets[::-1]).T)
             union = sizes[0][:, None] + sizes[1][None, :] - shared
-            found = [(int(ids[0][a]), int(ids[1][b])) for a, b in spanning_links(100 * shared >= percent * union)]
+            linked = (100 * shared >= percent * union) & (ids[0][:, None] != ids[1][None, :])
+            found = [(int(ids[0][a]), int(ids[1][b])) for a, b in spanning_links(linked)]
         columns = list(zip(*found)) or [[], []]
         return pa.table({"a": pa.array(columns[0], pa.int64()), "b": pa.array(columns[1], pa.int64())})
 
@@ -229,11 +242,13 @@ def _band(n: str, percent: int) -> Column:
 
 
 def _links_in_blocks(members: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: links between each ``odd`` member and the other members of its family.
+    """``a, b``: enough links to connect each ``odd`` member with all similar members of its family.
 
-    ``members`` has ``id, family, odd, n, shingles``.
+    ``members`` has ``id, family, odd, n, shingles``, where ``shingles`` is the whole set or its
+    rarest part, in order. Families without an odd member are left out.
     """
-    members = members.withColumn("band", _band("n", percent))
+    unsure = stored(members.where("odd").select("family").distinct())
+    members = members.join(sized(unsure), "family", "left_semi").withColumn("band", _band("n", percent))
     parts = F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_ROWS)).cast("int").alias("parts")
     sides = []
     for side, rows in (("l", members.where("odd")), ("r", members)):
@@ -248,12 +263,26 @@ def _links_in_blocks(members: DataFrame, percent: int) -> DataFrame:
         own = blocks.withColumnsRenamed({f"{side}_band": "band"})
         part = F.pmod(F.hash("id"), F.col(f"{side}_parts")) == F.col(f"{side}_part")
         block = F.struct("family", *[F.col("band" if x == f"{side}_band" else x) for x in ("l_band", "l_part", "r_band", "r_part")])
-        return rows.join(own, ["family", "band"]).where(part).select(F.xxhash64(block).alias("block"), F.lit(odd).alias("odd"), "id", "shingles")
+        return rows.join(own, ["family", "band"]).where(part).select(F.xxhash64(block).alias("block"), F.lit(odd).alias("odd"), "id", "n", "shingles")
 
     dealt = placed(members.where("odd"), "l", True).unionByName(placed(members, "r", False))
     return dealt.groupBy("block").applyInArrow(_link_block(percent), "a long, b long")
 
 
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose sets, as far as ``shingles`` tells, are similar enough."""
+    left, right = (sets.select("id", "n", F.col("shingles").alias("of")).toDF(x, f"n_{x}", f"of_{x}") for x in "ab")
+    end = F.least(F.element_at("of_a", -1), F.element_at("of_b", -1))  # up to here, both sets are known
+    unseen = F.least(*[F.col(f"n_{x}") - F.size(F.filter(f"of_{x}", lambda shingle: shingle <= F.col("end"))) for x in "ab"])
+    shared = F.size(F.array_intersect("of_a", "of_b")) + unseen
+    compared = pairs.join(left, "a").join(right, "b").withColumn("end", end)
+    return compared.where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
+
+
+def _ids(links: DataFrame) -> DataFrame:
+    return links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+
+
 def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (doc_id, text).
 
@@ -267,33 +296,32 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     frequent = docs.sparkSession.sparkContext.broadcast(_rare_first(docs, shingle_words))
     schema = "doc_id long, set_key binary, n long, rare array<long>"
     rows = stored(docs.mapInArrow(_list_rare(shingle_words, percent, frequent), schema), "shingled")
-    classes = rows.where("n > 0").groupBy("set_key").agg(F.first("n").alias("n"), F.first("rare").alias("rare"))
-    classes = stored(classes.withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
+    classes = rows.where("n > 0").groupBy("set_key").agg(*[F.first(c).alias(c) for c in ("n", "rare")])
+    classes = classes.withColumnRenamed("rare", "shingles").withColumn("id", F.monotonically_increasing_id())
+    classes = stored(classes, "shingle-sets")
 
-    listed = classes.select("id", F.explode("rare").alias("shingle"))
+    listed = classes.select("id", F.explode("shingles").alias("shingle"))
     firsts = stored(listed.groupBy("shingle").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").drop("last"))
     stars = stored(listed.join(sized(firsts), "shingle").where("a < id").select("a", F.col("id").alias("b")).distinct(), "candidates")
     families = connected_components(stars, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("family"))
-    members = stored(classes.select("set_key", "n", "id").join(sized(families), "id"), "families")
+    members = classes.join(sized(families), "id")
+
+    near = stored(_similar(stars, members, percent), "near-candidates")
+    paired = stored(_ids(near).withColumn("near", F.lit(True)))
+    alone = members.join(sized(paired), "id", "left").withColumn("odd", F.isnull("near"))
+    kept = stored(_ids(near.union(_links_in_blocks(alone, percent))), "kept-classes")
+    members = stored(members.drop("shingles").join(sized(kept), "id"))
     sets = docs.select("text").mapInArrow(_whole_sets(shingle_words), "set_key binary, shingles array<long>")
     sets = sets.join(sized(members.select("set_key")), "set_key", "left_semi").groupBy("set_key").agg(F.first("shingles").alias("shingles"))
-    members = stored(members.join(sets, "set_key").drop("set_key"), "family-sets")
-
-    left, right = (members.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"of_{x}")) for x in "ab")
-    sizes = stars.join(left.drop("of_a"), "a").join(right.drop("of_b"), "b").where(
-        100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    )
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    compared = sizes.select("a", "b").join(left, "a").join(right, "b")
-    links = stored(compared.where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b"), "links")
+    members = stored(members.join(sets, "set_key").drop("set_key"), "whole-sets")
 
+    links = stored(_similar(near, members, percent), "links")
     groups = connected_components(links, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("part"))
-    parted = members.join(groups, "id", "left").withColumn("part", F.coalesce("part", "id"))
-    largest = parted.groupBy("family", "part").count().groupBy("family").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
-    parted = stored(parted.join(largest, "family").withColumn("odd", F.col("part") != F.col("main")), "parted")
-    unsure = parted.where("odd").select("family").distinct()
-    more = _links_in_blocks(parted.join(unsure, "family", "left_semi"), percent)
-    groups = connected_components(links.union(more.where("a != b")), "a", "b")
+    parts = stored(members.select("id", "family").join(groups, "id", "left").withColumn("part", F.coalesce("part", "id")))
+    largest = parts.groupBy("family", "part").count().groupBy("family").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
+    odd = stored(parts.join(largest, "family").select("id", (F.col("part") != F.col("main")).alias("odd")))
+    more = _links_in_blocks(members.join(sized(odd), "id"), percent)
+    groups = connected_components(links.union(more), "a", "b")
 
     named = classes.select("set_key", "id").join(sized(groups), F.col("id") == F.col("node"), "left")
     grouped = rows.drop("rare").join(named.select("set_key", F.coalesce("component", "id").alias("group")), "set_key", "left")
