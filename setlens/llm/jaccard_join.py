@@ -6,17 +6,16 @@ that product is never computed:
 
 1. Documents with equal shingle sets are one class and count once.
 2. A similar pair shares a shingle among the rarest fifth of both sets. So each class is
-   listed under these few shingles only, and classes listed under the same one belong to a family.
-3. Under each shingle all classes are compared with the first one. In a family of near
-   copies this already links nearly all of them.
-4. What is left is compared with its family in blocks. A block holds classes of about the
-   same size, since sets of too different sizes can't be similar, and its matrix product
+   listed under these few shingles only.
+3. Where few classes share a shingle, all their pairs are counted. The number of common rare
+   shingles, their places and the sizes of both sets bound the whole overlap, so most pairs
+   that merely share a passage are dropped.
+4. Classes that share a shingle with many others form a family, such as the copies of one
+   text. All are compared with the first one under each shingle, which links nearly all of them.
+5. What is left of a family is compared with all of it in blocks. A block holds classes of about
+   the same size, since sets of too different sizes can't be similar, and its matrix product
    accumulates their overlaps.
 
-Steps 3 and 4 run twice. The first time they count only common rare shingles. As that
-bounds the whole overlap, most classes that merely share a passage drop out, and
-whole sets are only compared for the others.
-
 Rare means rare in all documents: shingles are counted in 2^32 slots, and the most
 frequent slots are known to every task. The order only steers the work. Any order finds
 the same links.
@@ -45,6 +44,8 @@ LOWEST_LEVEL = 4
 #: Shingles and classes on one side of a block, on average.
 BLOCK_SHINGLES, BLOCK_ROWS = 1 << 20, 2048
 _COLUMNS = 4096
+#: Up to so many classes that share a shingle are paired.
+FEW = 16
 #: Hashes have 57 bits, so that a level fits in front of them.
 HASH_BITS = 57
 _SHIFT, _SLOT = np.uint64(64 - HASH_BITS), np.uint64(HASH_BITS - 32)
@@ -213,12 +214,6 @@ def spanning_links(linked: np.ndarray) -> Iterator[tuple[int, int]]:
             waiting += rows.tolist()
 
 
-def _unseen(sizes: np.ndarray, own: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
-    """How many shingles of each own set may lie behind the last one known of each other set."""
-    ends = np.array([x[-1] for x in others])
-    return np.stack([n - np.searchsorted(x, ends, side="right") for n, x in zip(sizes, own)])
-
-
 def _link_block(percent: int):
     def link(table: pa.Table) -> pa.Table:
         sides = [table.filter(pc.equal(table.column("odd"), odd)) for odd in (True, False)]
@@ -226,7 +221,7 @@ def _link_block(percent: int):
         ids, sizes = ([side.column(c).to_numpy() for side in sides] for c in ("id", "n"))
         found = []
         if sets[0] and sets[1]:
-            shared = overlaps(*sets) + np.minimum(_unseen(sizes[0], *sets), _unseen(sizes[1], *sets[::-1]).T)
+            shared = overlaps(*sets)
             union = sizes[0][:, None] + sizes[1][None, :] - shared
             linked = (100 * shared >= percent * union) & (ids[0][:, None] != ids[1][None, :])
             found = [(int(ids[0][a]), int(ids[1][b])) for a, b in spanning_links(linked)]
@@ -244,8 +239,7 @@ def _band(n: str, percent: int) -> Column:
 def _links_in_blocks(members: DataFrame, percent: int) -> DataFrame:
     """``a, b``: enough links to connect each ``odd`` member with all similar members of its family.
 
-    ``members`` has ``id, family, odd, n, shingles``, where ``shingles`` is the whole set or its
-    rarest part, in order. Families without an odd member are left out.
+    ``members`` has ``id, family, odd, n, shingles``. Families without an odd member are left out.
     """
     unsure = stored(members.where("odd").select("family").distinct())
     members = members.join(sized(unsure), "family", "left_semi").withColumn("band", _band("n", percent))
@@ -269,18 +263,38 @@ def _links_in_blocks(members: DataFrame, percent: int) -> DataFrame:
     return dealt.groupBy("block").applyInArrow(_link_block(percent), "a long, b long")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose sets, as far as ``shingles`` tells, are similar enough."""
-    left, right = (sets.select("id", "n", F.col("shingles").alias("of")).toDF(x, f"n_{x}", f"of_{x}") for x in "ab")
-    end = F.least(F.element_at("of_a", -1), F.element_at("of_b", -1))  # up to here, both sets are known
-    unseen = F.least(*[F.col(f"n_{x}") - F.size(F.filter(f"of_{x}", lambda shingle: shingle <= F.col("end"))) for x in "ab"])
-    shared = F.size(F.array_intersect("of_a", "of_b")) + unseen
-    compared = pairs.join(left, "a").join(right, "b").withColumn("end", end)
-    return compared.where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
+def _similar(shared: Column, percent: int) -> Column:
+    return 100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)
+
+
+def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` for each side of a pair, the id as ``a`` or ``b`` and the other columns with ``_a`` or ``_b``."""
+    others = [c for c in rows.columns if c != "id"]
+    return tuple(rows.select(F.col("id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in others]) for x in "ab")
+
+
+def _candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a, b`` that may be similar, and ``id, family`` of classes that share shingles with many others."""
+    listed = classes.select("id", F.posexplode("shingles").alias("at", "shingle"))
+    counts = listed.groupBy("shingle").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
+    crowded = stored(listed.join(sized(stored(counts)), "shingle"), "common-shingles")
 
+    stars = crowded.where((F.col("times") > FEW) & (F.col("first") < F.col("id")))
+    stars = stored(stars.select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(), "families")
+    families = stored(connected_components(stars, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("family")))
 
-def _ids(links: DataFrame) -> DataFrame:
-    return links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sizes = classes.select("id", "n", F.size("shingles").alias("rare"), F.element_at("shingles", -1).alias("end"))
+    sizes = sized(stored(sizes.join(sized(families), "id", "left").withColumn("family", F.isnotnull("family"))))
+    left, right = _sides(crowded.where(F.col("times") <= FEW).select("id", "at", "shingle"))
+    common = left.join(right, F.col("shingle_a") == F.col("shingle_b")).where("a < b")
+    common = common.groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"), F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b"))
+    for side, of in zip("ab", _sides(sizes)):
+        common = common.join(of, side)
+    # Nothing else is common up to the last common one, nor up to the nearer end of the rare ones.
+    behind = F.when(F.col("end_a") <= F.col("end_b"), F.col("n_a") - F.col("rare_a")).otherwise(F.col("n_b") - F.col("rare_b"))
+    most = F.col("common") + F.least(F.col("n_a") - F.col("at_a") - 1, F.col("n_b") - F.col("at_b") - 1, behind)
+    pairs = common.where((F.col("family_a") & F.col("family_b")) | _similar(most, percent)).select("a", "b")
+    return stored(pairs.union(stars).distinct(), "candidates"), families
 
 
 def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -300,27 +314,21 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     classes = classes.withColumnRenamed("rare", "shingles").withColumn("id", F.monotonically_increasing_id())
     classes = stored(classes, "shingle-sets")
 
-    listed = classes.select("id", F.explode("shingles").alias("shingle"))
-    firsts = stored(listed.groupBy("shingle").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").drop("last"))
-    stars = stored(listed.join(sized(firsts), "shingle").where("a < id").select("a", F.col("id").alias("b")).distinct(), "candidates")
-    families = connected_components(stars, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("family"))
-    members = classes.join(sized(families), "id")
-
-    near = stored(_similar(stars, members, percent), "near-candidates")
-    paired = stored(_ids(near).withColumn("near", F.lit(True)))
-    alone = members.join(sized(paired), "id", "left").withColumn("odd", F.isnull("near"))
-    kept = stored(_ids(near.union(_links_in_blocks(alone, percent))), "kept-classes")
-    members = stored(members.drop("shingles").join(sized(kept), "id"))
+    candidates, families = _candidates(classes, percent)
+    wanted = stored(candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    wanted = stored(classes.select("id", "set_key", "n").join(sized(wanted), "id"))
     sets = docs.select("text").mapInArrow(_whole_sets(shingle_words), "set_key binary, shingles array<long>")
-    sets = sets.join(sized(members.select("set_key")), "set_key", "left_semi").groupBy("set_key").agg(F.first("shingles").alias("shingles"))
-    members = stored(members.join(sets, "set_key").drop("set_key"), "whole-sets")
+    sets = sets.join(sized(wanted.select("set_key")), "set_key", "left_semi").groupBy("set_key").agg(F.first("shingles").alias("shingles"))
+    sets = stored(wanted.join(sets, "set_key").drop("set_key"), "whole-sets")
 
-    links = stored(_similar(near, members, percent), "links")
+    left, right = _sides(sets)
+    compared = candidates.join(left, "a").join(right, "b")
+    links = stored(compared.where(_similar(F.size(F.array_intersect("shingles_a", "shingles_b")), percent)).select("a", "b"), "links")
     groups = connected_components(links, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("part"))
-    parts = stored(members.select("id", "family").join(groups, "id", "left").withColumn("part", F.coalesce("part", "id")))
+    parts = stored(families.join(groups, "id", "left").withColumn("part", F.coalesce("part", "id")))
     largest = parts.groupBy("family", "part").count().groupBy("family").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
-    odd = stored(parts.join(largest, "family").select("id", (F.col("part") != F.col("main")).alias("odd")))
-    more = _links_in_blocks(members.join(sized(odd), "id"), percent)
+    odd = stored(parts.join(largest, "family").select("id", "family", (F.col("part") != F.col("main")).alias("odd")))
+    more = _links_in_blocks(sets.join(sized(odd), "id"), percent)
     groups = connected_components(links.union(more), "a", "b")
 
     named = classes.select("set_key", "id").join(sized(groups), F.col("id") == F.col("node"), "left")
