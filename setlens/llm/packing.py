@@ -5,7 +5,7 @@ of each document, less than a window, is packed with similar remainders: a
 sharded inverted index scores the unused documents of a shard against a seed
 with BM25, and the best ones fill the seed's window. The last one is cut where
 the window ends, and its rest is the next seed. So all windows but the last of
-each task's last shard are full.
+each shard are full.
 
 Remainders are sorted by their rarest ids (byte-pair ids grow as merges get
 rarer), so a shard holds texts with common words. Document frequencies and
@@ -38,32 +38,45 @@ def _crc(ids: np.ndarray) -> int:
     return zlib.crc32(np.ascontiguousarray(ids, "<u4").tobytes())
 
 
+def _rarest(rest: np.ndarray) -> tuple[int, int]:
+    """The two highest ids."""
+    rare = int(rest.max())
+    others = rest[rest != rare]
+    return rare, int(others.max()) if len(others) else 0
+
+
 def _cut(tokenizer: str, window: int, end_id: int):
     """Rows of whole windows (``rest`` null) and of remainders, which carry their ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         for batch in batches:
-            for part in slices(batch, "text", 1 << 24):
+            for part in slices(batch, "text", 1 << 21):
                 ids, counts = encode.encode(part.column("text"))
-                ids = np.insert(ids, np.cumsum(counts), end_id)
-                rows: list[tuple] = []
-                at = 0
-                for doc_id, n in zip(part.column("doc_id").to_pylist(), (counts + 1).tolist()):
-                    own = ids[at : at + n]
-                    at += n
-                    for start in range(0, n - window + 1, window):
-                        rows.append((doc_id, start, window, _crc(own[start : start + window]), n, None, 0, 0))
-                    if n % window:
-                        rest = own[n - n % window :]
-                        rare = np.sort(rest)[::-1]
-                        next_rare = rare[np.searchsorted(-rare, -int(rare[0]), side="right") :][:1]
-                        second = int(next_rare[0]) if len(next_rare) else 0
-                        rows.append((doc_id, n - len(rest), len(rest), 0, n, rest.tobytes(), int(rare[0]), second))
-                columns = list(zip(*rows)) if rows else [[]] * 8
-                types = [pa.int64()] * 5 + [pa.binary(), pa.int64(), pa.int64()]
+                ids = np.ascontiguousarray(np.insert(ids, np.cumsum(counts), end_id), "<u4")
+                counts += 1
+                pieces = -(-counts // window)
+                of = np.repeat(np.arange(len(counts)), pieces)
+                start = (np.arange(len(of)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * window
+                length = np.minimum(counts[of] - start, window)
+                first = (np.cumsum(counts) - counts)[of] + start
+                whole = length == window
+                crc = np.zeros(len(of), np.int64)
+                for i in np.flatnonzero(whole):
+                    crc[i] = zlib.crc32(ids[first[i] : first[i] + window])
+                sizes = np.where(whole, 0, length)
+                offsets = np.concatenate(([0], np.cumsum(sizes * 4))).astype(np.int32)
+                here = pa.array(~whole)
+                rests = pa.Array.from_buffers(
+                    pa.binary(), len(of), [here.buffers()[1], pa.py_buffer(offsets), pa.py_buffer(gather(ids, first, sizes))]
+                )
+                rare = np.zeros((len(of), 2), np.int64)
+                for i in np.flatnonzero(~whole):
+                    rare[i] = _rarest(ids[first[i] : first[i] + length[i]])
+                columns = [start, length, crc, counts[of]]
+                columns = [part.column("doc_id").take(pa.array(of)), *map(pa.array, columns), rests, *map(pa.array, rare.T.copy())]
                 names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "rest", "rare", "next_rare"]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     return cut
 

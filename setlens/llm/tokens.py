@@ -24,6 +24,8 @@ from setlens.llm.batches import gather
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: ASCII punctuation without the apostrophe, which can start a contraction.
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Bytes that a known word takes besides its letters and ids.
+_ENTRY = 200
 _SPACE = r"[\s\p{Z}\x0B\x{85}\x1C-\x1F]"
 
 
@@ -40,9 +42,9 @@ def _byte_letters() -> dict[int, str]:
 
 
 class TextEncoder:
-    """Encodes columns of texts. ``known_words`` bounds the memory for ids of words already seen."""
+    """Encodes columns of texts. ``known_bytes`` bounds the memory for ids of words already seen."""
 
-    def __init__(self, path: str, known_words: int = 700_000):
+    def __init__(self, path: str, known_bytes: int = 96 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -59,7 +61,7 @@ class TextEncoder:
         special = [re.escape(x.content) for x in t.get_added_tokens_decoder().values()]
         self._whole_only = "|".join([f"{_SPACE} (?:{_SPACE}|$)", *special])
         self._letters = _byte_letters()
-        self._known_words = known_words
+        self._free_bytes = known_bytes
         self._inner: dict[str, bytes] = {}
         self._first: dict[str, bytes] = {}
         self._tails: dict[str, bytes] = {}
@@ -116,8 +118,9 @@ class TextEncoder:
                 else:
                     found = array("I", self._tokenizer.encode(before + word, add_special_tokens=False).ids).tobytes()
                 out[i] = found
-                if len(known) < self._known_words and len(word) < 64:
+                if self._free_bytes > 0 and len(word) < 64:
                     known[word] = found
+                    self._free_bytes -= len(word) + len(found) + _ENTRY
         return out
 
     def _one(self, token: str) -> bytes:
