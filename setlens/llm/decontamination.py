@@ -76,6 +76,16 @@ def _windows(texts: DataFrame, key: str) -> DataFrame:
     return words.select(key, F.inline(windows))
 
 
+def _window_hashes(texts: DataFrame, key: str) -> DataFrame:
+    """``key, search``: a hash of every template window. Each word is hashed once."""
+    words = F.transform(_template(F.col("words")), lambda w: F.xxhash64(w))
+    windows = F.transform(  # the array of one makes the hashes a variable, so they are not computed for each window
+        F.array(words),
+        lambda own: F.transform(_starts(own), lambda at: F.xxhash64(*[F.get(own, at + i) for i in range(WINDOW)])),
+    )
+    return texts.select(key, F.explode(F.flatten(windows)).alias("search"))
+
+
 def _text_key(text: str = "text") -> Column:
     return F.unhex(F.sha2(text, 256))
 
@@ -107,11 +117,9 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5)
     _windows(items, "item").write.parquet(path)  # its size on disk lets the planner decide how to join
     wanted = spark.read.parquet(path)
 
-    words = _readings(docs.where("text IS NOT NULL").select(_text_key().alias("text_key"), _words(F.col("text")).alias("words")))
-    words = words.withColumn("words", _template(F.col("words")))
-    hashes = F.transform(_starts(F.col("words")), lambda i: F.xxhash64(F.slice("words", i + 1, WINDOW)))
-    searched = words.select("text_key", F.explode(hashes).alias("template"))
-    suspects = searched.join(wanted.select("template").distinct(), "template", "left_semi").select("text_key").distinct()
+    searched = _window_hashes(_readings(docs.where("text IS NOT NULL").select(_text_key().alias("text_key"), _words(F.col("text")).alias("words"))), "text_key")
+    asked = stored(_window_hashes(_readings(items.select("item", _words(F.col("text")).alias("words"))), "item").select("search").distinct())
+    suspects = searched.join(asked, "search", "left_semi").select("text_key").distinct()
 
     path = new_run_dir(spark, "suspect-texts")
     suspects.write.parquet(path)
