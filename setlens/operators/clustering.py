@@ -17,6 +17,7 @@ from setlens.functions.distance import jaccard_distance, signature_distance
 from setlens.functions.hashing import COMPAT, HashFamily, check_same_family
 from setlens.operators.minhash import minhash_signatures
 from setlens.sources.centers import center_members
+from setlens.storage import stored
 
 
 def center_signatures(centers: DataFrame, family: HashFamily = COMPAT, member: str = "user_id") -> DataFrame:
@@ -68,6 +69,43 @@ def assign_clusters(sigs: DataFrame, center_sigs: DataFrame, item: str) -> DataF
     )
 
 
+def middle_signatures(sigs: DataFrame, assigned: DataFrame, item: str) -> DataFrame:
+    """``cluster_id, signature``: in each slot the most frequent value of the cluster's items, ties to the smallest."""
+    values = _slot_values(sigs, item).join(assigned.select(item, "cluster_id"), item)
+    counts = values.groupBy("cluster_id", "_slot", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    modes = counts.groupBy("cluster_id", "_slot").agg(F.max_by("_v", F.struct("_n", -F.col("_v"))).alias("_v"))
+    slots = F.array_sort(F.collect_list(F.struct("_slot", "_v")))
+    return modes.groupBy("cluster_id").agg(slots["_v"].alias("signature"))
+
+
+def refine_clusters(sigs: DataFrame, center_sigs: DataFrame, item: str) -> DataFrame:
+    """``cluster_id, signature, n_artists, mean_distance`` after moving the centers to the middle of their items.
+
+    Each round assigns every item to its nearest center and then moves each center to the middle
+    of its items; one without items stays. Neither step can raise the sum of all distances. The
+    rounds end when no item changes its cluster. A round's assignments and centers are stored, so
+    no round repeats an earlier one.
+    """
+    check_same_family([(sigs, "signature"), (center_sigs, "signature")])
+    family = center_sigs.schema["signature"].metadata
+    sigs, centers = stored(sigs, "signatures"), stored(center_sigs, "centers")
+    before = None
+    while True:
+        assigned = stored(assign_clusters(sigs, centers, item), "assignments")
+        if before is not None:
+            was = before.select(item, F.col("cluster_id").alias("_was"))
+            if assigned.join(was, item).where(~F.col("cluster_id").eqNullSafe(F.col("_was"))).isEmpty():
+                break
+        middle = middle_signatures(sigs, assigned, item).withColumnRenamed("signature", "_middle")
+        moved = F.coalesce("_middle", "signature").alias("signature", metadata=family)
+        centers = stored(centers.join(middle, "cluster_id", "left").select("cluster_id", moved), "centers")
+        before = assigned
+    sizes = assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("_n"), F.avg("distance").alias("mean_distance"))
+    return centers.join(sizes, "cluster_id", "left").select(
+        "cluster_id", "signature", F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_artists"), "mean_distance"
+    )
+
+
 def center_distances(sigs: DataFrame, center_sigs: DataFrame, item: str) -> DataFrame:
     """``item, cluster_id, distance`` for every pair of item and center, which is the requested table."""
     check_same_family([(sigs, "signature"), (center_sigs, "signature")])

@@ -3,15 +3,17 @@ artists to their nearest center, rosters, sizes and recommendations."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from setlens.functions.hashing import COMPAT
 from setlens.operators import clustering
+from setlens.operators.minhash import minhash_signatures
 from setlens.plans import listening, sql
 from setlens.sources.centers import center_members as _center_members
 from setlens.sources.centers import parse_center_lines as _parse_center_lines
 from setlens.sources.tables import read_table
+from setlens.storage import stored
 
 ITEM = listening.ITEM
 MEMBER = listening.MEMBER
@@ -118,20 +120,26 @@ CLUSTER_ASSIGNMENTS_EXACT_SQL = f"""WITH e AS (SELECT DISTINCT artist_name, user
  (PARTITION BY artist_name ORDER BY distance, cluster_id) AS r FROM d) WHERE r = 1"""
 
 
-def recommend_from_clusters(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """Up to ``k`` artists per user from the clusters of the artists they play.
+def refine_seed_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The seed clusters moved to the middle of their artists until no artist changes cluster."""
+    return clustering.refine_clusters(listening.artist_signatures(spark, folder), center_signatures(spark, folder), ITEM)
+
+
+def recommend(plays: DataFrame, centers: DataFrame, k: int) -> DataFrame:
+    """Up to ``k`` artists per user of ``plays`` from the clusters of the artists they play.
 
     A candidate is an artist the user has not played, in a cluster of one the
     user has played. It scores the user's plays in that cluster; ties go to
     the more widely heard artist, then by name. Within a cluster only the
     ``k + p`` most widely heard artists can reach a user who played ``p`` of
-    its artists, so candidates are joined by rank with that bound, which is
-    exact and keeps a large cluster from pairing every member with every user.
-    The rank filter uses the largest such bound as a literal, which lets Spark
-    keep only that many artists per cluster in each task before the shuffle.
+    its artists. So a user asks for these ranks of the cluster one by one, which
+    spreads a large cluster over all tasks. The rank filter uses the largest such
+    bound as a literal, which lets Spark keep only that many artists per cluster
+    in each task before the shuffle.
     """
-    plays = listening.plays(spark, folder)
-    assigned = cluster_assignments(spark, folder).where(F.col("cluster_id").isNotNull()).select(ITEM, "cluster_id")
+    signatures = minhash_signatures(plays, ITEM, MEMBER, COMPAT)
+    assigned = clustering.assign_clusters(signatures, clustering.center_signatures(centers, COMPAT, MEMBER), ITEM)
+    assigned = assigned.where(F.col("cluster_id").isNotNull()).select(ITEM, "cluster_id")
     user_artist = plays.groupBy(MEMBER, ITEM).agg(F.count(F.lit(1)).alias("_plays"))
     listeners = user_artist.groupBy(ITEM).agg(F.count(F.lit(1)).alias("_pop"))
     user_cluster = (
@@ -146,14 +154,55 @@ def recommend_from_clusters(spark: SparkSession, folder: str, k: int = 10) -> Da
         .withColumn("_rank", F.row_number().over(by_pop))
         .where(F.col("_rank") <= F.lit(bound))
     )
-    cand = (
-        user_cluster.join(ranked, "cluster_id")
-        .where(F.col("_rank") <= F.col("_played") + F.lit(k))
-        .join(user_artist.select(MEMBER, ITEM), [MEMBER, ITEM], "left_anti")
-    )
+    asked = user_cluster.withColumn("_rank", F.explode(F.sequence(F.lit(1), (F.col("_played") + k).cast("int"))))
+    cand = asked.join(ranked, ["cluster_id", "_rank"]).join(user_artist.select(MEMBER, ITEM), [MEMBER, ITEM], "left_anti")
     w = Window.partitionBy(MEMBER).orderBy(F.col("score").desc(), F.col("_pop").desc(), F.col(ITEM))
     return (
         cand.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .select(MEMBER, F.col("rank").cast("int"), ITEM, "cluster_id", F.col("score").cast("bigint"))
     )
+
+
+def recommend_from_clusters(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Up to ``k`` artists per user from the clusters of the artists they play."""
+    return recommend(listening.plays(spark, folder), parse_center_lines(spark, folder), k)
+
+
+def backtest_recommendations(plays: DataFrame, centers: DataFrame, split_at: Column, k: int = 10) -> DataFrame:
+    """How many recommended artists users went on to play, beside a list of the most widely heard ones.
+
+    Plays before the time ``split_at`` are known, and recommendations use nothing else. A row for each
+    user with a known play and a new artist later on: ``n_new`` new artists, ``n_hits`` of them
+    recommended, ``n_hits_popular`` among the first ``k`` artists, by known listeners, that were new to the user.
+
+    An artist of rank r is on that list if fewer than ``k`` of the r - 1 artists before it were new
+    to the user. So the user's own artists decide it, and the lists are never written out.
+    """
+    known = plays.where(F.col("played_at") < split_at)
+    heard = stored(known.select(MEMBER, ITEM).distinct(), "known-artists")
+    later = plays.where(F.col("played_at") >= split_at).select(MEMBER, ITEM).distinct()
+    new = later.join(heard, [MEMBER, ITEM], "left_anti").join(heard.select(MEMBER).distinct(), MEMBER, "left_semi")
+
+    most = heard.groupBy(MEMBER).count().agg(F.max("count")).first()[0] or 0
+    by_listeners = Window.orderBy(F.desc("_pop"), ITEM)
+    popular = heard.groupBy(ITEM).agg(F.count(F.lit(1)).alias("_pop"))
+    popular = popular.withColumn("_place", F.row_number().over(by_listeners)).where(F.col("_place") <= most + k).drop("_pop")
+    both = new.withColumn("_new", F.lit(1)).unionByName(heard.withColumn("_new", F.lit(0))).join(popular, ITEM, "left")
+    before = Window.partitionBy(MEMBER).orderBy(F.col("_place").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    known_before = F.coalesce(F.sum(1 - F.col("_new")).over(before), F.lit(0))
+    listed = F.coalesce((F.col("_place") - known_before <= k).cast("int"), F.lit(0))
+    placed = both.withColumn("_listed", listed).where("_new = 1")
+
+    recommended = recommend(known, centers, k).select(MEMBER, ITEM, F.lit(1).alias("_hit"))
+    return placed.join(recommended, [MEMBER, ITEM], "left").groupBy(MEMBER).agg(
+        F.count(F.lit(1)).alias("n_new"),
+        F.coalesce(F.sum("_hit"), F.lit(0)).cast("bigint").alias("n_hits"),
+        F.sum("_listed").cast("bigint").alias("n_hits_popular"),
+    )
+
+
+def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits of the cluster recommendations of the end of 2025 in the plays that follow."""
+    new_year = F.lit("2026-01-01T00:00:00Z").cast("timestamp")
+    return backtest_recommendations(read_table(spark, folder, "listens"), parse_center_lines(spark, folder), new_year)

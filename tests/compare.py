@@ -7,7 +7,7 @@ from datetime import datetime
 
 import duckdb
 
-TABLES = ("listens", "listen_lines", "users", "artists", "shouts", "center_lines")
+TABLES = ("listens", "listen_lines", "users", "artists", "shouts", "center_lines", "deliveries")
 
 
 def duck(folder):

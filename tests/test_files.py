@@ -4,6 +4,7 @@ import os
 import tempfile
 
 from setlens.sources.centers import read_centers
+from setlens.sources.lines import read_log_file
 from setlens.sources.play_log import read_play_log
 from setlens.storage import new_run_dir
 from setlens.streaming.ingest import read_ingested, read_quarantine, start_ingest
@@ -71,3 +72,28 @@ def test_missing_centers_file_fails_on_read(spark):
     missing = os.path.join(tempfile.mkdtemp(prefix="centers-"), "absent.csv")
     with pytest.raises(AnalysisException):
         read_centers(spark, missing).collect()
+
+
+def test_line_numbers_do_not_depend_on_the_splits(spark):
+    # made-up lines with every kind of white space, and marks that only count at the start of the file
+    lines = ["\ufefffirst", "", "tab\tand space ", "\r", "a\rb\r", "\ufeffsecond mark", '"open quote', "é\u2028\x85x", "", "last"]
+    lines = [f"{x}{i}" if i % 7 == 0 else x for i in range(8) for x in lines]
+    want = [(i, x) for i, x in enumerate(["first0", *lines[1:]], 1)]
+    path = os.path.join(tempfile.mkdtemp(prefix="log-"), "log.txt")
+    write(path, "\n".join(lines) + "\n")
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    try:
+        for split in ("128m", "300", "37"):
+            spark.conf.set(size, split)
+            assert spark.read.text(path).rdd.getNumPartitions() > 1 or split == "128m"
+            assert sorted(tuple(r) for r in read_log_file(spark, path).collect()) == want
+    finally:
+        spark.conf.set(size, before)
+
+
+def test_empty_file_has_no_lines(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="log-"), "log.txt")
+    for text, want in (("", []), ("\n", [(1, "")]), ("x", [(1, "x")]), ("\n\nx", [(1, ""), (2, ""), (3, "x")])):
+        write(path, text)
+        assert sorted(tuple(r) for r in read_log_file(spark, path).collect()) == want

@@ -37,9 +37,10 @@ def test_search_and_assignment_plans(spark, sf001):
         assert "EvalPython" not in p and "CartesianProduct" not in p
 
 
-def test_assignment_adds_no_shuffle(spark, sf001):
-    p = plan(clusters.cluster_assignments(spark, sf001))
-    assert p.count("Exchange hashpartitioning") == 1
+def test_assignment_reads_only_names_and_users(spark, sf001):
+    p = plan(clusters.cluster_assignments(spark, sf001), "formatted")
+    assert "ReadSchema: struct<user_id:string,artist_name:string>" in p
+    assert "NestedLoopJoin" not in p  # items and centers meet on equal slot values only
 
 
 def test_wide_signatures_aggregate_in_chunks(spark, sf001):
