@@ -1,4 +1,6 @@
-"""Recommendations from clusters, checked against a direct computation."""
+"""Refined clusters, recommendations and their backtest, checked against direct computations."""
+
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -26,3 +28,42 @@ def test_recommendations_match_brute_force(spark, sf0001):
         for rank, (_, _, a) in enumerate(sorted(cands)[:3], 1):
             want[(u, rank)] = a
     assert got == want
+
+
+def test_refined_clusters_match_a_plain_loop(spark, sf0001):
+    got = {r["cluster_id"]: r for r in clusters.refine_seed_clusters(spark, sf0001).collect()}
+    artists = {r["artist_name"]: r["signature"] for r in listening.artist_signatures(spark, sf0001).collect()}
+    centers = {r["cluster_id"]: list(r["signature"]) for r in clusters.center_signatures(spark, sf0001).collect()}
+    before, total = None, float("inf")
+    while True:
+        nearest = {a: min((1 - sum(x == y for x, y in zip(s, c)) / 20, k) for k, c in centers.items()) for a, s in artists.items()}
+        assert sum(d for d, _ in nearest.values()) <= total + 1e-9
+        total = sum(d for d, _ in nearest.values())
+        if before == {a: k for a, (_, k) in nearest.items()}:
+            break
+        before = {a: k for a, (_, k) in nearest.items()}
+        for k in set(before.values()):
+            slots = zip(*[artists[a] for a in artists if before[a] == k])
+            centers[k] = [min(Counter(x).items(), key=lambda v: (-v[1], v[0]))[0] for x in slots]
+    assert {k: list(r["signature"]) for k, r in got.items()} == centers
+    assert {k: r["n_artists"] for k, r in got.items()} == {k: sum(x == k for x in before.values()) for k in centers}
+    assert abs(sum(r["n_artists"] * (r["mean_distance"] or 0) for r in got.values()) - total) < 1e-9
+
+
+def test_backtest_matches_a_plain_count(spark, sf0001):
+    plays, centers = listening.listens(spark, sf0001), clusters.parse_center_lines(spark, sf0001)
+    split_at = F.lit("2025-06-01T00:00:00Z").cast("timestamp")
+    got = sorted(tuple(r) for r in clusters.backtest_recommendations(plays, centers, split_at, k=4).collect())
+    known, later, recommended = defaultdict(set), defaultdict(set), defaultdict(set)
+    for user, artist, early in plays.select("user_id", "artist_name", F.col("played_at") < split_at).distinct().collect():
+        (known if early else later)[user].add(artist)
+    for r in clusters.recommend(plays.where(F.col("played_at") < split_at), centers, 4).collect():
+        recommended[r["user_id"]].add(r["artist_name"])
+    listeners = Counter(a for own in known.values() for a in own)
+    popular = sorted(listeners, key=lambda a: (-listeners[a], a))
+    want = []
+    for user, own in known.items():
+        new, top = later[user] - own, [a for a in popular if a not in own][:4]
+        if new:
+            want.append((user, len(new), len(recommended[user] & new), len(new.intersection(top))))
+    assert got == sorted(want) and got
