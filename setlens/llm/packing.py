@@ -51,7 +51,7 @@ def _cut(tokenizer: str, window: int, end_id: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         for batch in batches:
-            for part in slices(batch, "text", 1 << 21):
+            for part in slices(batch, "text", 1 << 22):
                 ids, counts = encode.encode(part.column("text"))
                 ids = np.ascontiguousarray(np.insert(ids, np.cumsum(counts), end_id), "<u4")
                 counts += 1
