@@ -10,18 +10,23 @@ the item is replaced by the same value wherever it occurs; if not, the template
 match is a coincidence. A document can hold several copies with other values, so
 each place where the item may start is judged by itself.
 
-All windows of items and documents are hashed. The few texts that share one with an
+An item too short for a window is found where its exact words stand in a row. All
+windows of items and documents are hashed. The few texts that share one with an
 item are then compared window by window.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setlens.storage import new_run_dir, stored
 
 WINDOW = 8
+#: Items of fewer words are common phrases, not questions.
+MIN_WORDS = 5
 #: So many words more or fewer may stand before a part of a copy than in the item.
 SHIFT = 8
 #: No copy starts here.
@@ -104,12 +109,30 @@ def _copies(matches: DataFrame) -> DataFrame:
     return each.groupBy("text_key", "item", "copy", "place").agg(nearest)
 
 
+def _short_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``text_key, item_id, share`` for items without a window that stand word for word in a text."""
+    words = F.split(F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+", " ")), " ")
+    short = items.where(F.size(_words(F.col("text"))) < WINDOW).select("item.item_id", words.alias("words"))
+    short = stored(short.where(F.size("words") >= MIN_WORDS), "short-items")
+    sizes = [r.n for r in short.select(F.size("words").alias("n")).distinct().collect()]  # a few small numbers
+    if not sizes:
+        return short.select(F.lit(b"").alias("text_key"), "item_id", F.lit(1.0).alias("share"))
+    texts = docs.where("text IS NOT NULL").select(_text_key().alias("text_key"), words.alias("words"))
+
+    def copies(n: int) -> DataFrame:
+        runs = F.transform(F.sequence(F.lit(1), F.size("words") - (n - 1)), lambda at: F.slice("words", at, n))
+        return texts.where(F.size("words") >= n).select("text_key", F.explode(runs).alias("words")).join(short, "words")
+
+    found = reduce(DataFrame.union, [copies(n) for n in sizes])
+    return found.select("text_key", "item_id", F.lit(1.0).alias("share")).distinct()
+
+
 def leaked_texts(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
     """``text_key, item_id, share`` for each distinct text of ``docs`` that holds an item of ``benchmark``.
 
     ``share`` is the share of the item's windows found in the text, ``min_share``
-    the least that counts. ``text_key`` is the text's SHA-256. Items of fewer than
-    eight words are too short to identify and never match, nor do null texts.
+    the least that counts. ``text_key`` is the text's SHA-256. Items of five to seven
+    words match only with their own names and numbers, shorter ones and null texts never.
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "benchmark-windows")
@@ -144,12 +167,13 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5)
         .groupBy(copy)
         .agg(F.avg(F.when(F.col("n") > 1, 1.0).otherwise(0.0)).alias("mixed"))
     )
-    return (
+    long = (
         shares.join(mixed, copy, "left")
         .where((share >= min_share) & (F.coalesce("mixed", F.lit(0.0)) < MAX_MIXED))
         .groupBy("text_key", F.col("item.item_id").alias("item_id"))
         .agg(F.max(share).alias("share"))
     )
+    return long.union(_short_copies(docs, items))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
@@ -160,5 +184,6 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, min_share: flo
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text holds no benchmark item."""
-    leaked = leaked_texts(docs, benchmark, min_share).select(F.col("text_key").alias("_key")).distinct()
-    return docs.join(leaked, _text_key() == F.col("_key"), "left_anti")
+    leaked = leaked_texts(docs, benchmark, min_share).select("text_key").distinct()
+    rows = docs.select(F.struct("*").alias("doc"), _text_key().alias("text_key"))  # so that no column names clash
+    return rows.join(leaked, "text_key", "left_anti").select("doc.*")

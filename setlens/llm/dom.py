@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -29,6 +30,11 @@ _ENDS_P = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu"
     " nav ol p pre section table ul".split()
 )
+#: Elements that end a button without an end tag.
+_ENDS_BUTTON = _ENDS_P - {"div"}
+_CELLS = frozenset(("td", "th"))
+#: Class names that only align a cell's text.
+_ALIGNMENT = re.compile(r"\btext-[\w-]+")
 _SCOPES = frozenset("article aside body div footer form header main nav section table ul ol dl td th".split())
 _TAGS = "p h1 h2 h3 li ul table form nav header footer aside article main section div blockquote pre figure body".split()
 #: Words in class, id and role attributes that hint at what an element is for.
@@ -64,6 +70,8 @@ class Page(HTMLParser):
 
     A text block ends where a block element starts or ends. White space in it is
     one space, character references are decoded, and empty blocks are left out.
+    The cells of a table row are one block, except for those that attributes mark as
+    parts of the page, such as a sidebar.
     """
 
     def __init__(self, html: str):
@@ -71,6 +79,7 @@ class Page(HTMLParser):
         self.elements = [_Element("body", -1, 0, 0, 0, False, 0)]
         self.blocks: list[tuple[int, str]] = []
         self._open: list[tuple[str, int]] = [("", 0)]
+        self._tags = Counter()  # how many elements of each tag are open
         self._hidden: list[str] = []
         self._links = 0
         self._parts: list[str] = []
@@ -82,7 +91,7 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._hidden:
             in_head = self._hidden == ["head"]
-            if tag == "body" or in_head and tag not in _IN_HEAD:
+            if tag == "body" or in_head and tag not in _IN_HEAD or self._hidden == ["button"] and tag in _ENDS_BUTTON:
                 self._hidden.clear()
             else:
                 if tag == self._hidden[-1] or in_head and tag in _HIDDEN:
@@ -92,7 +101,12 @@ class Page(HTMLParser):
             self._parts.append(" ")
             self._hidden.append(tag)
             return
-        if tag in _INLINE:
+        given = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        if tag in _CELLS:
+            self._end_cell()
+            given = _ALIGNMENT.sub(" ", given)
+        hints = sum(1 << i for i, hint in enumerate(_HINTS) if hint.search(given)) if given else 0
+        if tag in _INLINE and not (tag in _CELLS and hints):
             if tag in ("br", "td", "th", "mtd"):
                 self._parts.append(" ")
             elif tag == "a":
@@ -103,11 +117,11 @@ class Page(HTMLParser):
         self._end_block()
         if tag in _ENDS_P:
             self._close_open({"p"})
+        if tag == "tr":
+            self._close_open(_CELLS)
         self._close_open(_CLOSES.get(tag, ()))
         if tag in _VOID:
             return
-        given = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        hints = sum(1 << i for i, hint in enumerate(_HINTS) if hint.search(given)) if given else 0
         parent = self._open[-1][1]
         above = self.elements[parent]
         tags = above.above | above.hints | (1 << 10 + _TAGS.index(above.tag) if above.tag in _TAGS else 0)
@@ -115,6 +129,7 @@ class Page(HTMLParser):
         self.elements.append(_Element(tag, parent, above.depth + 1, hints, tags, main, above.children))
         above.children += 1
         self._open.append((tag, len(self.elements) - 1))
+        self._tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -129,12 +144,12 @@ class Page(HTMLParser):
                 self._hidden.clear()
         elif tag == "a":
             self._links = max(0, self._links - 1)
+        elif tag in _CELLS:
+            self._end_cell()
         elif tag not in _INLINE:
             self._end_block()
-            for i in range(len(self._open) - 1, 0, -1):
-                if self._open[i][0] == tag:
-                    del self._open[i:]
-                    break
+            if self._tags[tag]:
+                self._close_from(next(i for i in range(len(self._open) - 1, 0, -1) if self._open[i][0] == tag))
 
     def handle_data(self, data: str) -> None:
         if self._hidden == ["head"] and not data.isspace():
@@ -150,13 +165,27 @@ class Page(HTMLParser):
 
     def _close_open(self, tags) -> None:
         """Closes the innermost open element of ``tags`` unless another scope lies between."""
+        if not any(self._tags[tag] for tag in tags):
+            return
         for i in range(len(self._open) - 1, 0, -1):
             if self._open[i][0] in tags:
-                del self._open[i:]
+                self._close_from(i)
                 return
             if self._open[i][0] in _SCOPES:
                 return
 
+    def _close_from(self, place: int) -> None:
+        self._tags.subtract(tag for tag, _ in self._open[place:])
+        del self._open[place:]
+
+    def _end_cell(self) -> None:
+        """Ends the innermost table's open cell if it is an element of its own."""
+        if self._tags["td"] or self._tags["th"]:
+            cell = next(i for i in range(len(self._open) - 1, 0, -1) if self._open[i][0] in ("td", "th", "table"))
+            if self._open[cell][0] != "table":
+                self._end_block()
+                self._close_from(cell)
+
     def _end_block(self) -> None:
         text = _WHITE.sub(" ", "".join(self._parts)).strip()
         if text:

@@ -117,18 +117,29 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     return members.join(keepers, "group_id").select("row", "doc_id", "line_no", "group_id", place.eqNullSafe(F.col("keeper")).alias("kept"))
 
 
+def _without(numbers: str, lines: Column) -> Column:
+    """``lines`` but for those with the given numbers, cut out in one pass over the stretches between them."""
+    starts = F.concat(F.array(F.lit(-1)), F.array_sort(numbers))
+    ends = F.concat(F.array_sort(numbers), F.array(F.size(lines)))
+    stretches = F.transform(  # the array of one makes the lines a variable, so the text is split once
+        F.array(lines), lambda own: F.flatten(F.zip_with(starts, ends, lambda a, b: F.slice(own, a + 2, b - a - 1)))
+    )
+    return F.get(stretches, 0)
+
+
 def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """``docs`` with the same rows and columns, each text without the repeated lines that are not kept.
 
     ``n_chars``, if there is one, becomes the new length of the texts that change.
     """
     gone = repeated_lines(docs, min_similarity).where("NOT kept")
-    gone = stored(gone.groupBy(F.col("row").alias("_row")).agg(F.collect_set("line_no").alias("_gone")), "dropped-lines")
-    joined = docs.withColumn("_own", _row_key()).join(sized(gone, 100_000), F.col("_own") == F.col("_row"), "left")
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left)
+    gone = stored(gone.groupBy("row").agg(F.collect_set("line_no").alias("gone")), "dropped-lines")
+    rows = docs.select(F.struct("*").alias("doc"), _row_key().alias("row"))  # so that no column names clash
+    joined = rows.join(sized(gone, 100_000), "row", "left")
+    left = F.array_join(_without("gone", F.split("doc.text", "\n")), "\n")
+    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(left)
     columns = {"text": text.alias("text")}
     if "n_chars" in docs.columns:
-        length = F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(F.length(left))
+        length = F.when(F.col("gone").isNull(), F.col("doc.n_chars")).otherwise(F.length(left))
         columns["n_chars"] = length.cast(docs.schema["n_chars"].dataType).alias("n_chars")
-    return joined.select(*[columns.get(c, F.col(c)) for c in docs.columns])
+    return joined.select(*[columns.get(c, F.col("doc")[c].alias(c)) for c in docs.columns])

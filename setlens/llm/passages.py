@@ -20,13 +20,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setlens.llm.batches import slices, word_codes
 from setlens.llm.joins import sized
-from setlens.storage import new_run_dir, work_root
+from setlens.storage import new_run_dir, stored, work_root
 
 ANCHOR, SPACING = 8, 24
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -135,33 +134,45 @@ def _spans(rows: pa.Table, min_words: int) -> pa.Table:
     return pa.table([keys, pa.array(start, pa.int32()), pa.array(stop, pa.int32())], ["text_key", "start", "stop"])
 
 
+_COMPARED = "text_key binary, start int, stop int, suffix binary, before binary"
+
+
 def _compare(min_words: int):
-    """Compares neighbours; the first and last suffix of each task are also returned, for the tasks' borders."""
+    """Spans of sorted suffixes that agree with a neighbour of another text.
+
+    Suffixes whose neighbours may lie in another task are also returned as they are,
+    with their ``suffix``: the first and the last text of each task, and the row next to each.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
+        names = ["text_key", "start", "stop", "suffix", "before"]
         kept: pa.Table | None = None
+        first = None
 
-        def edge(row: pa.Table, side: int) -> pa.RecordBatch:
-            columns = [row.column(c).combine_chunks() for c in ("text_key", "place", "place", "suffix", "before")]
-            columns += [pa.array([task * 2 + side], pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, ["text_key", "start", "stop", "suffix", "before", "edge"])
+        def edge(rows: pa.Table) -> list[pa.RecordBatch]:
+            return rows.select(["text_key", "place", "place", "suffix", "before"]).rename_columns(names).to_batches()
 
         for batch in batches:
             if not len(batch):
                 continue
             rows = pa.Table.from_batches([batch])
             if kept is None:
-                yield edge(rows.slice(0, 1), 0)
-            else:
+                first = batch.column("text_key")[0]
+            if first is not None:
+                others = pc.index(pc.not_equal(batch.column("text_key"), first), True).as_py()
+                yield from edge(rows if others < 0 else rows.slice(0, others + 1))
+                first = first if others < 0 else None
+            if kept is not None:
                 rows = pa.concat_tables([kept, rows])
-            spans = _spans(rows, min_words).combine_chunks()
-            nothing = [pa.nulls(len(spans), t) for t in (pa.binary(), pa.binary(), pa.int64())]
-            columns = [c.combine_chunks() for c in spans.columns] + nothing
-            yield pa.RecordBatch.from_arrays(columns, ["text_key", "start", "stop", "suffix", "before", "edge"])
-            kept = rows.slice(len(rows) - 1)
+            spans = _spans(rows, min_words)
+            for column in ("suffix", "before"):
+                spans = spans.append_column(column, pa.nulls(len(spans), pa.binary()))
+            yield from spans.to_batches()
+            # The last text may go on in the next batch, so all its suffixes still lack a neighbour.
+            differs = pc.not_equal(rows.column("text_key"), rows.column("text_key")[-1]).to_numpy()
+            kept = rows.slice(int(np.flatnonzero(differs)[-1]) if differs.any() else 0)
         if kept is not None:
-            yield edge(kept, 1)
+            yield from edge(kept)
 
     return compare
 
@@ -189,18 +200,11 @@ def shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     path = new_run_dir(spark, "suffixes")
     suffixes.write.parquet(path)
     ranged = spark.read.parquet(path).repartitionByRange(*order).sortWithinPartitions(*order)
-    schema = "text_key binary, start int, stop int, suffix binary, before binary, edge long"
-    compared = ranged.mapInArrow(_compare(min_words), schema).checkpoint()
-
-    edges = sorted(compared.where("edge IS NOT NULL").collect(), key=lambda r: r.edge)  # two rows a task
-    at_borders = [("text_key", pa.binary()), ("place", pa.int32()), ("suffix", pa.binary()), ("before", pa.binary())]
-    columns = [[bytes(r.text_key) for r in edges], [r.start for r in edges], [bytes(r.suffix) for r in edges], [bytes(r.before) for r in edges]]
-    border = pa.table([pa.array(c, t) for c, (_, t) in zip(columns, at_borders)], [n for n, _ in at_borders])
-    more = _spans(border, min_words).to_pylist() if edges else []
-    spans = compared.where("edge IS NULL").select("text_key", "start", "stop").union(
-        spark.createDataFrame([(r["text_key"], r["start"], r["stop"]) for r in more], "text_key binary, start int, stop int")
-    )
-    copies = texts.groupBy("text_key").agg(F.count(F.lit(1)).alias("n"), F.max(F.size(F.split(F.trim("text"), r"[ \x09-\x0D]+"))).alias("stop"))
+    compared = stored(ranged.mapInArrow(_compare(min_words), _COMPARED), "compared")
+    edges = compared.where("suffix IS NOT NULL").select("text_key", F.col("start").alias("place"), "suffix", "before")
+    across = edges.coalesce(1).sortWithinPartitions(*order).mapInArrow(_compare(min_words), _COMPARED)  # few rows a task
+    spans = compared.union(across).where("suffix IS NULL").select("text_key", "start", "stop")
+    copies = texts.groupBy("text_key").agg(F.count(F.lit(1)).alias("n"), F.max(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))).alias("stop"))
     whole = copies.where((F.col("n") > 1) & (F.col("stop") >= min_words)).select("text_key", F.lit(0).alias("start"), "stop")
     joined = spans.union(whole).groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"))
 

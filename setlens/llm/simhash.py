@@ -105,6 +105,6 @@ def simhash_groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFr
 
 def one_of_each_group(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """The row with the smallest id of each group of near copies, with all columns of ``docs``."""
-    kept = simhash_groups(docs, shingle_words, max_bits).select(F.col("first_row").alias("_row")).distinct()
-    marked = docs.withColumn("_row", _row_key())
-    return marked.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    kept = simhash_groups(docs, shingle_words, max_bits).select(F.col("first_row").alias("row")).distinct()
+    rows = docs.select(F.struct("*").alias("doc"), _row_key().alias("row"))  # so that no column names clash
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
