@@ -1,108 +1,48 @@
-"""Per-artist stores that new batches of log files are folded into.
-
-A store is a folder of numbered versions (``v=00001``, ``v=00002``, ...). An
-upsert writes only the rows of the items in its batch, merged with their
-stored values, as a new version, so its cost follows the batch rather than
-the store. Reading takes, per item, the row of the newest version that holds
-it, starting from the newest full version; :meth:`VersionedStore.compact`
-writes such a full version. A version counts once Spark has written its
-success marker. A run stopped half way leaves an incomplete version that
-readers skip and the next run writes past, so nothing is ever overwritten.
-Both merges (slot-wise minimum, set union) are idempotent, so applying the
-same batch again gives the same table.
+"""Per-artist tables that new batches of log files are folded into.
+
+A table is a folder of Parquet files to which each batch appends its own rows. Reading
+merges the rows of an artist, by slot-wise minimum or set union. Both give the same
+result however often a row was appended, so a run that stopped is simply repeated,
+whether or not files of its finished tasks turn up later.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from setlens.functions.hashing import COMPAT
 from setlens.operators import minhash, sets
 from setlens.plans import listening, raw_logs
-from setlens.storage import list_subdirs, new_run_dir, path_exists
-
-FULL_MARK = "_FULL"
-
-
-class VersionedStore:
-    def __init__(self, spark: SparkSession, root: str, key: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.key = key
-
-    def _path(self, v: int) -> str:
-        return f"{self.root}/v={v:05d}"
-
-    def _versions(self, complete_only: bool = True) -> list[int]:
-        out = []
-        for name in list_subdirs(self.spark, self.root):
-            if name.startswith("v=") and (
-                not complete_only or path_exists(self.spark, f"{self.root}/{name}/_SUCCESS")
-            ):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def current(self) -> DataFrame | None:
-        """One row per key from the newest full version and the deltas after it."""
-        versions = self._versions()
-        if not versions:
-            return None
-        full = [v for v in versions if path_exists(self.spark, f"{self._path(v)}/{FULL_MARK}")]
-        live = [v for v in versions if v >= (full[-1] if full else versions[0])]
-        frames = [self.spark.read.parquet(self._path(v)).withColumn("_v", F.lit(v)) for v in live]
-        rows = frames[0]
-        for f in frames[1:]:
-            rows = rows.unionByName(f)
-        values = [c for c in rows.columns if c not in (self.key, "_v")]
-        latest = rows.groupBy(self.key).agg(F.max_by(F.struct(*values), "_v").alias("_r"))
-        first = self.spark.read.parquet(self._path(live[0]))
-        return latest.select(self.key, *[F.col(f"_r.{c}").alias(c, metadata=first.schema[c].metadata) for c in values])
-
-    def _next(self) -> str:
-        v = self._versions(complete_only=False)
-        return self._path(v[-1] + 1 if v else 1)
-
-    def commit(self, df: DataFrame, full: bool = False) -> str:
-        path = self._next()
-        df.write.parquet(path)
-        if full:
-            self.spark.createDataFrame([("full",)], "value string").write.text(f"{path}/{FULL_MARK}")
-        return path
-
-    def compact(self) -> str:
-        """Write the current table as a new full version."""
-        return self.commit(self.current(), full=True)
-
-
-def upsert_signatures(store: VersionedStore, batch: DataFrame, item: str) -> DataFrame:
-    """Fold batch signatures into the store by slot-wise minimum."""
-    cur = store.current()
-    if cur is None:
-        store.commit(batch, full=True)
-    else:
-        touched = cur.join(batch.select(item), item, "left_semi")
-        store.commit(minhash.merge_signatures([touched, batch], item))
-    return store.current()
-
-
-def upsert_member_sets(store: VersionedStore, batch: DataFrame, item: str, members: str) -> DataFrame:
-    """Fold batch member sets into the store by sorted union."""
-    cur = store.current()
-    if cur is None:
-        store.commit(batch, full=True)
-    else:
-        touched = cur.join(batch.select(item), item, "left_semi")
-        store.commit(sets.merge_member_sets([touched, batch], item, members))
-    return store.current()
+from setlens.storage import new_run_dir
+
+
+def append_signatures(plays: DataFrame, table: str) -> None:
+    """Adds the signatures of the artists in ``plays`` to ``table``."""
+    signatures = minhash.minhash_signatures(plays, listening.ITEM, listening.MEMBER, COMPAT)
+    signatures.write.mode("append").parquet(table)
+
+
+def read_signatures(spark: SparkSession, table: str) -> DataFrame:
+    """``artist_name, signature``: one row for each artist of any batch."""
+    return minhash.merge_signatures([spark.read.parquet(table)], listening.ITEM)
+
+
+def append_listeners(plays: DataFrame, table: str) -> None:
+    """Adds the distinct listeners of the artists in ``plays`` to ``table``."""
+    sets.distinct_edges(plays, listening.ITEM, listening.MEMBER).write.mode("append").parquet(table)
+
+
+def read_listener_sets(spark: SparkSession, table: str) -> DataFrame:
+    """``artist_name, users``: one row for each artist of any batch."""
+    return sets.member_sets(spark.read.parquet(table), listening.ITEM, listening.MEMBER, "users")
 
 
 def signature_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Store the parsed log's signatures, then fold in the raw files' batch."""
-    store = VersionedStore(spark, new_run_dir(spark, "signature_store"), listening.ITEM)
-    store.commit(listening.artist_signatures(spark, folder), full=True)
-    batch = minhash.minhash_signatures(raw_logs.raw_plays(spark, folder), listening.ITEM, listening.MEMBER, COMPAT)
-    return upsert_signatures(store, batch, listening.ITEM)
+    table = new_run_dir(spark, "signature_store")
+    append_signatures(listening.plays(spark, folder), table)
+    append_signatures(raw_logs.raw_plays(spark, folder), table)
+    return read_signatures(spark, table)
 
 
 SIGNATURE_STORE_UPSERT_SQL = raw_logs.MERGED_SIGNATURES_SQL
@@ -110,10 +50,10 @@ SIGNATURE_STORE_UPSERT_SQL = raw_logs.MERGED_SIGNATURES_SQL
 
 def listener_set_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Store the parsed log's listener sets, then fold in the raw files' batch."""
-    store = VersionedStore(spark, new_run_dir(spark, "listener_set_store"), listening.ITEM)
-    store.commit(listening.artist_listener_sets(spark, folder), full=True)
-    batch = sets.member_sets(raw_logs.raw_plays(spark, folder), listening.ITEM, listening.MEMBER, "users")
-    return upsert_member_sets(store, batch, listening.ITEM, "users")
+    table = new_run_dir(spark, "listener_set_store")
+    append_listeners(listening.plays(spark, folder), table)
+    append_listeners(raw_logs.raw_plays(spark, folder), table)
+    return read_listener_sets(spark, table)
 
 
 LISTENER_SET_STORE_UPSERT_SQL = raw_logs.MERGED_LISTENER_SETS_SQL

@@ -1,37 +1,42 @@
-"""Upserts into the stored signature and listener-set tables."""
+"""Stored signature and listener tables: new batches, repeated ones, and a run that stopped."""
 
-from pyspark.sql import functions as F
+import os
 
-from setlens.operators import sets
 from setlens.operators.minhash import minhash_signatures
-from setlens.plans.stores import VersionedStore, upsert_member_sets, upsert_signatures
+from setlens.plans import stores
 from setlens.storage import new_run_dir
 
 SCHEMA = "artist_name string, user_id string"
+OLD = [("a", "u1"), ("b", "u2"), ("b", "u2")]
+NEW = [("a", "u0"), ("a", "u1"), ("c", "u4"), ("a", None)]
 
 
-def test_signature_upsert_is_idempotent(spark):
-    old = spark.createDataFrame([("a", "u1"), ("b", "u2")], SCHEMA)
-    new = spark.createDataFrame([("a", "u3"), ("c", "u4")], SCHEMA)
-    store = VersionedStore(spark, new_run_dir(spark, "test_sig_store"), "artist_name")
-    store.commit(minhash_signatures(old, "artist_name", "user_id"), full=True)
-    batch = minhash_signatures(new, "artist_name", "user_id")
-    first = {r["artist_name"]: list(r["signature"]) for r in upsert_signatures(store, batch, "artist_name").collect()}
-    again = {r["artist_name"]: list(r["signature"]) for r in upsert_signatures(store, batch, "artist_name").collect()}
-    whole = {r["artist_name"]: list(r["signature"]) for r in minhash_signatures(old.unionByName(new), "artist_name", "user_id").collect()}
-    assert first == again == whole
-
-
-def test_set_upsert_is_idempotent(spark):
-    old = sets.member_sets(spark.createDataFrame([("a", "u1"), ("b", "u2")], SCHEMA), "artist_name", "user_id", "users")
-    new = sets.member_sets(spark.createDataFrame([("a", "u0"), ("a", "u1"), ("c", "u4")], SCHEMA), "artist_name", "user_id", "users")
-    store = VersionedStore(spark, new_run_dir(spark, "test_set_store"), "artist_name")
-    store.commit(old, full=True)
-    upsert_member_sets(store, new, "artist_name", "users")
-    again = upsert_member_sets(store, new, "artist_name", "users")
-    want = {"a": ["u0", "u1"], "b": ["u2"], "c": ["u4"]}
-    assert {r["artist_name"]: list(r["users"]) for r in again.collect()} == want
-    delta = spark.read.parquet(store._path(3))
-    assert sorted(r["artist_name"] for r in delta.collect()) == ["a", "c"]
-    store.compact()
-    assert {r["artist_name"]: list(r["users"]) for r in store.current().collect()} == want
+def rows(df):
+    return {r[0]: list(r[1]) for r in df.collect()}
+
+
+def leave_unfinished_append(table):
+    """A half-written file where a stopped task leaves it; made up for the test."""
+    part = f"{table.removeprefix('file:')}/_temporary/0/_temporary/attempt_1"
+    os.makedirs(part)
+    with open(f"{part}/part-00000.parquet", "w") as f:
+        f.write("half a file")
+
+
+def test_signatures_of_repeated_batches(spark):
+    table = new_run_dir(spark, "test_signatures")
+    old, new = spark.createDataFrame(OLD, SCHEMA), spark.createDataFrame(NEW, SCHEMA)
+    stores.append_signatures(old, table)
+    leave_unfinished_append(table)
+    for _ in range(2):
+        stores.append_signatures(new, table)
+        assert rows(stores.read_signatures(spark, table)) == rows(minhash_signatures(old.union(new), "artist_name", "user_id"))
+
+
+def test_listener_sets_of_repeated_batches(spark):
+    table = new_run_dir(spark, "test_listeners")
+    stores.append_listeners(spark.createDataFrame(OLD, SCHEMA), table)
+    leave_unfinished_append(table)
+    for _ in range(2):
+        stores.append_listeners(spark.createDataFrame(NEW, SCHEMA), table)
+        assert rows(stores.read_listener_sets(spark, table)) == {"a": ["u0", "u1"], "b": ["u2"], "c": ["u4"]}
