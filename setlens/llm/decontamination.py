@@ -81,12 +81,18 @@ def _windows(texts: DataFrame, key: str) -> DataFrame:
     return words.select(key, F.inline(windows))
 
 
+def _word_hashes(words: Column) -> Column:
+    """The hashes of the template's words and, if there are names, those with names as plain words."""
+    typed = F.transform(_template(words), lambda w: F.xxhash64(w))
+    plain = F.transform(words, lambda w: F.when(w.startswith("#a"), F.substring(w, 3, 1 << 30)).otherwise(w))
+    return F.array_distinct(F.array(typed, F.transform(_template(plain), lambda w: F.xxhash64(w))))
+
+
 def _window_hashes(texts: DataFrame, key: str) -> DataFrame:
-    """``key, search``: a hash of every template window. Each word is hashed once."""
-    words = F.transform(_template(F.col("words")), lambda w: F.xxhash64(w))
-    windows = F.transform(  # the array of one makes the hashes a variable, so they are not computed for each window
-        F.array(words),
-        lambda own: F.transform(_starts(own), lambda at: F.xxhash64(*[F.get(own, at + i) for i in range(WINDOW)])),
+    """``key, search``: a hash of every template window in both readings of ``texts`` (key, words)."""
+    readings = F.flatten(F.transform(F.array("words"), _word_hashes))  # so that the words are split once
+    windows = F.transform(
+        readings, lambda own: F.transform(_starts(own), lambda at: F.xxhash64(*[F.get(own, at + i) for i in range(WINDOW)]))
     )
     return texts.select(key, F.explode(F.flatten(windows)).alias("search"))
 
@@ -140,8 +146,8 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5)
     _windows(items, "item").write.parquet(path)  # its size on disk lets the planner decide how to join
     wanted = spark.read.parquet(path)
 
-    searched = _window_hashes(_readings(docs.where("text IS NOT NULL").select(_text_key().alias("text_key"), _words(F.col("text")).alias("words"))), "text_key")
-    asked = stored(_window_hashes(_readings(items.select("item", _words(F.col("text")).alias("words"))), "item").select("search").distinct())
+    searched = _window_hashes(docs.where("text IS NOT NULL").select(_text_key().alias("text_key"), _words(F.col("text")).alias("words")), "text_key")
+    asked = stored(_window_hashes(items.select("item", _words(F.col("text")).alias("words")), "item").select("search").distinct())
     suspects = searched.join(asked, "search", "left_semi").select("text_key").distinct()
 
     path = new_run_dir(spark, "suspect-texts")
