@@ -56,6 +56,14 @@ _HINTS = tuple(
 _WHITE = re.compile(r"\s+")
 
 
+def _hints(tag: str, attrs: list[tuple[str, str | None]]) -> int:
+    """A bit for each group of hints that the element's class, id and role give."""
+    given = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+    if tag in _CELLS:
+        given = _ALIGNMENT.sub(" ", given)
+    return sum(1 << i for i, hint in enumerate(_HINTS) if hint.search(given)) if given else 0
+
+
 class _Element:
     __slots__ = ("tag", "parent", "depth", "hints", "above", "main", "chars", "linked", "stops", "nodes", "paragraphs", "order", "children")
 
@@ -101,12 +109,9 @@ class Page(HTMLParser):
             self._parts.append(" ")
             self._hidden.append(tag)
             return
-        given = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         if tag in _CELLS:
             self._end_cell()
-            given = _ALIGNMENT.sub(" ", given)
-        hints = sum(1 << i for i, hint in enumerate(_HINTS) if hint.search(given)) if given else 0
-        if tag in _INLINE and not (tag in _CELLS and hints):
+        if tag in _INLINE and not (tag in _CELLS and _hints(tag, attrs)):
             if tag in ("br", "td", "th", "mtd"):
                 self._parts.append(" ")
             elif tag == "a":
@@ -122,6 +127,7 @@ class Page(HTMLParser):
         self._close_open(_CLOSES.get(tag, ()))
         if tag in _VOID:
             return
+        hints = _hints(tag, attrs)
         parent = self._open[-1][1]
         above = self.elements[parent]
         tags = above.above | above.hints | (1 << 10 + _TAGS.index(above.tag) if above.tag in _TAGS else 0)
