@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from setlens.storage import path_exists
 
@@ -32,12 +32,14 @@ class Changelog:
         if not path_exists(spark, self.path):
             if schema is None:
                 raise FileNotFoundError(self.path)
-            return spark.createDataFrame([], schema.add("epoch", "int"))
+            return spark.createDataFrame([], StructType([*schema.fields, StructField("epoch", IntegerType())]))
         return spark.read.parquet(self.path)
 
-    def latest(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        """One row per key: its values from the newest epoch."""
+    def latest(self, spark: SparkSession, schema: StructType | None = None, before_epoch: int | None = None) -> DataFrame:
+        """One row per key: its values from the newest epoch, or from the newest before ``before_epoch``."""
         df = self.rows(spark, schema)
+        if before_epoch is not None:
+            df = df.where(F.col("epoch") < before_epoch)
         values = [c for c in df.columns if c not in self.keys and c != "epoch"]
         return (
             df.groupBy(*self.keys)
