@@ -169,12 +169,12 @@ def recommend_from_clusters(spark: SparkSession, folder: str, k: int = 10) -> Da
     return recommend(listening.plays(spark, folder), parse_center_lines(spark, folder), k)
 
 
-def backtest_recommendations(plays: DataFrame, centers: DataFrame, split_at: Column, k: int = 10) -> DataFrame:
-    """How many recommended artists users went on to play, beside a list of the most widely heard ones.
+def count_hits(plays: DataFrame, recommended: DataFrame, split_at: Column, k: int = 10) -> DataFrame:
+    """How many ``recommended`` artists users went on to play, beside a list of the most widely heard ones.
 
-    Plays before the time ``split_at`` are known, and recommendations use nothing else. A row for each
-    user with a known play and a new artist later on: ``n_new`` new artists, ``n_hits`` of them
-    recommended, ``n_hits_popular`` among the first ``k`` artists, by known listeners, that were new to the user.
+    Plays before the time ``split_at`` are known. A row for each user with a known play and a
+    new artist later on: ``n_new`` new artists, ``n_hits`` of them recommended, ``n_hits_popular``
+    among the first ``k`` artists, by known listeners, that were new to the user.
 
     An artist of rank r is on that list if fewer than ``k`` of the r - 1 artists before it were new
     to the user. So the user's own artists decide it, and the lists are never written out.
@@ -194,14 +194,19 @@ def backtest_recommendations(plays: DataFrame, centers: DataFrame, split_at: Col
     listed = F.coalesce((F.col("_place") - known_before <= k).cast("int"), F.lit(0))
     placed = both.withColumn("_listed", listed).where("_new = 1")
 
-    recommended = recommend(known, centers, k).select(MEMBER, ITEM, F.lit(1).alias("_hit"))
-    return placed.join(recommended, [MEMBER, ITEM], "left").groupBy(MEMBER).agg(
+    hits = recommended.select(MEMBER, ITEM, F.lit(1).alias("_hit"))
+    return placed.join(hits, [MEMBER, ITEM], "left").groupBy(MEMBER).agg(
         F.count(F.lit(1)).alias("n_new"),
         F.coalesce(F.sum("_hit"), F.lit(0)).cast("bigint").alias("n_hits"),
         F.sum("_listed").cast("bigint").alias("n_hits_popular"),
     )
 
 
+def backtest_recommendations(plays: DataFrame, centers: DataFrame, split_at: Column, k: int = 10) -> DataFrame:
+    """:func:`count_hits` of the cluster recommendations made from the plays before ``split_at``."""
+    return count_hits(plays, recommend(plays.where(F.col("played_at") < split_at), centers, k), split_at, k)
+
+
 def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Hits of the cluster recommendations of the end of 2025 in the plays that follow."""
     new_year = F.lit("2026-01-01T00:00:00Z").cast("timestamp")
