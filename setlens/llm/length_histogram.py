@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from setlens.llm.batches import slices
 from setlens.llm.tokens import encoder
+from setlens.storage import stored
 
 _BLOCK = 1024
 
@@ -48,9 +49,9 @@ def with_suffix_sums(histogram: DataFrame) -> DataFrame:
     document is cut to the limit.
 
     Sums run within blocks of lengths and over the blocks' totals, so no task
-    needs all lengths.
+    needs all lengths. The histogram is stored first, so that documents are encoded once.
     """
-    blocked = histogram.withColumn("_block", F.floor(F.col("length") / _BLOCK)).withColumn(
+    blocked = stored(histogram, "length-histogram").withColumn("_block", F.floor(F.col("length") / _BLOCK)).withColumn(
         "_tokens", F.col("length") * F.col("documents")
     )
     totals = blocked.groupBy("_block").agg(F.sum("documents").alias("_d"), F.sum("_tokens").alias("_t"))
