@@ -40,6 +40,21 @@ def crowded_buckets(items: DataFrame, keys: Column) -> DataFrame:
     return stored(crowded.join(first_prints, "key"))
 
 
+def maybe_near(crowded: DataFrame, max_bits: int, few: int = 8) -> DataFrame:
+    """``id`` of every item that may be within ``max_bits`` of another one.
+
+    Members of buckets of up to ``few`` are compared with each other. All members of
+    larger buckets are returned, so that no bucket's pairs are listed.
+    """
+    small = crowded.where(F.col("n") <= few).groupBy("key").agg(F.collect_list(F.struct("id", "fp")).alias("members"))
+
+    def is_near(one: Column) -> Column:
+        return F.exists("members", lambda x: (x["id"] != one["id"]) & (F.bit_count(x["fp"].bitwiseXOR(one["fp"])) <= max_bits))
+
+    near = small.select(F.explode(F.filter("members", is_near)).alias("member")).select("member.id")
+    return near.union(crowded.where(F.col("n") > few).select("id")).distinct()
+
+
 def linked_groups(crowded: DataFrame, max_bits: int, verify: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """``id, component`` of all items with a link; the component is its smallest id.
 

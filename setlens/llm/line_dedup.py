@@ -18,7 +18,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from setlens.llm.hamming import crowded_buckets, linked_groups
+from setlens.llm.hamming import crowded_buckets, linked_groups, maybe_near
 from setlens.llm.joins import sized
 from setlens.storage import stored
 
@@ -95,7 +95,7 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """
     prints = stored(_fingerprints(docs), "line-prints")
     keys = _block_keys(F.col("fp"))
-    near = stored(linked_groups(crowded_buckets(prints.select("id", "fp"), keys), MAX_BITS).select("id"))
+    near = stored(maybe_near(crowded_buckets(prints.select("id", "fp"), keys), MAX_BITS))
     wanted = stored(prints.where("n > 1").select("id").union(near).distinct())
     found = stored(_lines(docs).join(sized(wanted), "id", "left_semi"), "line-places")
     texts = found.join(sized(near), "id", "left_semi").groupBy("id").agg(F.first("words").alias("words"))
@@ -107,7 +107,7 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
         edits = F.expr("levenshtein(letters_a, letters_b, most)")  # -1 if there are more
         return stored(pairs.join(left, "a").join(right, "b").withColumn("most", most).where(edits >= 0).select("a", "b"))
 
-    # Only lines with a near fingerprint can be linked, so their buckets are far smaller.
+    # Only lines that may have a near fingerprint can be linked, so their buckets are far smaller.
     crowded = crowded_buckets(prints.select("id", "fp").join(sized(near), "id", "left_semi"), keys)
     groups = linked_groups(crowded, MAX_BITS, similar).select("id", F.col("component").alias("group_id"))
     repeated = prints.where("n > 1").select("id").join(groups, "id", "full").select("id", F.coalesce("group_id", "id").alias("group_id"))
