@@ -12,6 +12,9 @@ from setlens.operators.counts import distinct_total
 from setlens.operators.minhash import minhash_signatures
 from setlens.operators.sets import TargetNotFound, distinct_edges
 
+#: Pairs of popular items are computed in the square of so many parts.
+PAIR_PARTS = 16
+
 
 def target_signature(signatures: DataFrame, item: str, target: str, signature: str = "signature") -> list[int]:
     """The target's signature, fetched to the driver.
@@ -74,17 +77,20 @@ def _heads(df: DataFrame, item: str, member: str, min_fraction: float, min_membe
     return edges, counts, qualifying_items(counts, total, min_fraction, min_members)
 
 
-def _ordered_pairs(heads: DataFrame, item: str) -> DataFrame:
-    """Every unordered pair of qualifying items, ``a < b`` by code point.
+def _ordered_pairs(heads: DataFrame, item: str, value: str, a: str, b: str) -> DataFrame:
+    """Every unordered pair of qualifying items, ``artist_a < artist_b`` by code point, with ``value`` of both.
 
     The pair table is the requested output itself. The qualifying set is small
     by construction (each item needs a fixed share of all members, so there
-    are at most ``1 / fraction`` times the mean items per member), and the
-    planner broadcasts it to a nested-loop join once its size is known.
+    are at most ``1 / fraction`` times the mean items per member). Its items are
+    dealt into parts, and pairs of parts are the join key. A join without a key
+    would take a task for each pair of partitions, however few rows they hold.
     """
-    a = heads.select(F.col(item).alias("artist_a"), F.col("n_users").alias("_na"))
-    b = heads.select(F.col(item).alias("artist_b"), F.col("n_users").alias("_nb"))
-    return a.join(b, F.col("artist_a") < F.col("artist_b"))
+    own = F.pmod(F.xxhash64(item), F.lit(PAIR_PARTS))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PAIR_PARTS - 1).cast("long")))
+    left = heads.select(F.col(item).alias("artist_a"), F.col(value).alias(a), own.alias("_pa"), every.alias("_pb"))
+    right = heads.select(F.col(item).alias("artist_b"), F.col(value).alias(b), own.alias("_pb"), every.alias("_pa"))
+    return left.join(right, ["_pa", "_pb"]).where(F.col("artist_a") < F.col("artist_b")).drop("_pa", "_pb")
 
 
 def head_pair_overlaps(df: DataFrame, item: str, member: str, min_fraction: float = 0.05) -> DataFrame:
@@ -104,7 +110,7 @@ def head_pair_overlaps(df: DataFrame, item: str, member: str, min_fraction: floa
             F.count(F.lit(1)).alias("_c")
         )
     )
-    pairs = _ordered_pairs(heads, item).join(common, ["artist_a", "artist_b"], "left")
+    pairs = _ordered_pairs(heads, item, "n_users", "_na", "_nb").join(common, ["artist_a", "artist_b"], "left")
     n_common = F.coalesce(F.col("_c"), F.lit(0)).cast("bigint")
     n_union = (F.col("_na") + F.col("_nb") - n_common).cast("bigint")
     return pairs.select(
@@ -122,12 +128,8 @@ def head_pair_signature_distances(
     """``artist_a, artist_b, distance``: estimated distances over popular items."""
     _, _, heads = _heads(df, item, member, min_fraction)
     n = _n_slots(signatures, signature, 20)
-    hs = heads.join(signatures, item).select(item, "n_users", signature)
-    a = hs.select(F.col(item).alias("artist_a"), F.col(signature).alias("_sa"))
-    b = hs.select(F.col(item).alias("artist_b"), F.col(signature).alias("_sb"))
-    return a.join(b, F.col("artist_a") < F.col("artist_b")).select(
-        "artist_a", "artist_b", signature_distance(F.col("_sa"), F.col("_sb"), n).alias("distance")
-    )
+    pairs = _ordered_pairs(heads.join(signatures, item), item, signature, "_sa", "_sb")
+    return pairs.select("artist_a", "artist_b", signature_distance(F.col("_sa"), F.col("_sb"), n).alias("distance"))
 
 
 def top_neighbors(

@@ -155,3 +155,12 @@ def test_wide_family_accuracy(spark, sf001):
     assert sum(errors) / len(errors) <= 0.05
     assert sum(e <= 0.15 for e in errors) >= 0.99 * len(errors)
     assert est[listening.TARGET_ARTIST] == 0.0
+
+
+def test_head_pairs_are_joined_by_a_key(spark):
+    edges = spark.createDataFrame([(f"i{i}", f"m{m}") for i in range(40) for m in range(i % 5 + 1)], "item string, member string")
+    signatures = minhash_signatures(edges, "item", "member")
+    pairs = similarity.head_pair_signature_distances(edges, "item", "member", signatures, 0.2)
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert len({(r.artist_a, r.artist_b) for r in pairs.collect()}) == pairs.count() == 40 * 39 // 2
+    assert "Join Inner, (artist_a" not in plan  # without a key, tasks grow with the square of the partitions
