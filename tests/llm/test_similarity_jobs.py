@@ -12,10 +12,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from setlens.llm import conversations, jaccard_join
+from setlens.llm import conversations, hamming, jaccard_join
 from setlens.llm.conversations import cheapest_edits, repair_conversations
 from setlens.llm.hard_negatives import hard_negatives
 from setlens.llm.jaccard_join import jaccard_groups
+from setlens.storage import stored
 
 DOCS = "doc_id long, text string, component_id string"
 
@@ -139,3 +140,23 @@ def test_long_conversations_are_solved_in_blocks(spark, monkeypatch, block_bits)
     assert tuple(got[2])[1:8] == (2, 1, 1, 0, 3, 4, "KDKD")
     assert got[2]["repaired_sha256"] == hashlib.sha256(b"user:Hello.\nassistant:Hi!").hexdigest()
     assert (got[None]["audit"], got[None]["repaired_sha256"]) == ("D", hashlib.sha256(b"").hexdigest())
+
+
+def test_near_items_are_exact_in_crowded_buckets(spark):
+    # made-up fingerprints: 300 that share their upper half and differ in many bits, and near ones of some of them
+    rng = np.random.default_rng(5)
+    prints = {int(x) for x in rng.integers(0, 1 << 32, 300)}
+    prints |= {x ^ 0b10011 for x in sorted(prints)[:40]} | {sorted(prints)[50] ^ 1 << 60}
+    prints = [x | 0x7ABC << 32 for x in sorted(prints)]
+    want = {i for i, x in enumerate(prints) for y in prints if x != y and (x ^ y).bit_count() <= 3}
+    items = spark.createDataFrame(list(enumerate(prints)), "id long, fp long")
+    assert {r.id for r in hamming.near_items(items, 3).collect()} == want and len(want) < len(prints) / 2
+
+
+def test_rare_shingles_are_stored_once(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(jaccard_join, "stored", lambda df, name="step": tables.append((name, dict(df.dtypes).values())) or stored(df, name))
+    text = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, text), (2, text), (3, text + " eleven"), (4, "other words")], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in jaccard_groups(docs).collect()} == {1: 1, 2: 1, 3: 1, 4: 4}
+    assert [name for name, kinds in tables if "array<bigint>" in kinds] == ["shingled", "whole-sets"]
