@@ -6,8 +6,10 @@ from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
+from setlens.operators import containment
 from setlens.operators.audiences import audiences_by_week, daily_audiences
 from setlens.operators.containment import contained_sets
+from setlens.storage import stored
 
 
 def test_audiences_of_periods(spark):
@@ -50,3 +52,24 @@ def test_contained_sets_are_exact(spark):
     assert any(b != "all" for _, b, _, _ in want)
     with pytest.raises(ValueError):
         contained_sets(spark.createDataFrame(rows, "item string, member string"), "item", "member", min_share=0.4)
+
+
+def test_contained_sets_send_no_row_for_each_pair(spark, monkeypatch):
+    """Every two of these sets share members, but none lies in another one; many parts give the same rows."""
+    plans = []
+
+    def recorded(df, *name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, *name)
+
+    monkeypatch.setattr(containment, "stored", recorded)
+    monkeypatch.setattr(containment, "PART_MEMBERS", 200)
+    rows = [(f"s{i}", m) for i in range(60) for m in range(120) if m % 60 != i and (m * (i + 1)) % 7 < 3]
+    rows += [("part", m) for i, m in rows if i == "s5"][:20]
+    sets = defaultdict(set)
+    for item, m in rows:
+        sets[item].add(m)
+    found = contained_sets(spark.createDataFrame(rows, "item string, member int"), "item", "member").collect()
+    want = {(a, b, len(x & y)) for a, x in sets.items() for b, y in sets.items() if len(x) < len(y) and len(x & y) / len(x) >= 0.8}
+    assert {tuple(r)[:3] for r in found} == want and len(found) == len(want)
+    assert plans and not any("keys=[item" in line and "large" in line for plan in plans for line in plan.splitlines())
