@@ -3,7 +3,7 @@
 import random
 from datetime import datetime, timedelta, timezone
 
-from setlens.storage import new_run_dir
+from setlens.storage import new_run_dir, stored
 from setlens.streaming import sessions
 from setlens.streaming.queries import StreamPaths
 
@@ -49,3 +49,20 @@ def test_a_repeated_batch_changes_nothing(spark):
     for epoch, minute in ((0, 0), (1, 10), (1, 10)):
         log(spark.createDataFrame([("u", start + timedelta(minutes=minute), "a", "t", start)], SCHEMA), epoch)
     assert [(x.n_plays, x.n_artists) for x in sessions.read_sessions(spark, paths).collect()] == [(2, 1)]
+
+
+def test_a_batch_is_joined_to_known_sessions_in_one_pass(spark, monkeypatch):
+    steps = []
+
+    def recorded(df, *name):
+        steps.append(name)
+        return stored(df, *name)
+
+    monkeypatch.setattr(sessions, "stored", recorded)
+    start = datetime(2024, 5, 1, tzinfo=timezone.utc)
+    paths = StreamPaths.fresh(spark, "test_sessions")
+    log = sessions.SessionLog(paths.sink)
+    for epoch, minutes in enumerate(((0, 50, 200), (25,))):  # the second batch joins the first two sessions
+        log(spark.createDataFrame([("u", start + timedelta(minutes=m), f"a{m}", "t", start) for m in minutes], SCHEMA), epoch)
+    assert sorted((x.n_plays, x.n_artists) for x in sessions.read_sessions(spark, paths).collect()) == [(1, 1), (3, 3)]
+    assert len(steps) == 2  # the new runs of each batch; nothing else is stored on the way
