@@ -2,10 +2,8 @@
 
 Lines are normalised (lower case, letters and digits only), and distinct ones get
 a 64-bit SimHash of their words. Two lines are linked if their fingerprints differ
-in at most three bits and their edit similarity is high enough. The 64
-bits are cut into five blocks; three differing bits leave at least two blocks
-equal, so pairs of blocks are the join keys, together with a range of lengths.
-Connected lines form a group.
+in at most three bits and their edit similarity is high enough. Connected lines form
+a group.
 
 The texts are read once. What is stored of a line is its place, two hashes and two
 bytes a word, and only lines with a near fingerprint are compared further.
@@ -13,24 +11,21 @@ bytes a word, and only lines with a near fingerprint are compared further.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from setlens.llm.batches import slices, word_codes
-from setlens.llm.hamming import crowded_buckets, linked_groups, near_items
+from setlens.llm.hamming import linked_groups, near_members
 from setlens.llm.joins import sized
 from setlens.storage import stored
 
 MAX_BITS = 3
-_BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 
 
 def _row_key() -> Column:
@@ -82,24 +77,6 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(_read_lines, "row long, doc_id long, line_no int, id long, fp long, letters binary")
 
 
-def _block_keys(fp: Column) -> Column:
-    keys = []
-    for number, blocks in enumerate(combinations(_BLOCKS, len(_BLOCKS) - MAX_BITS)):
-        key = F.lit(number).cast("long")
-        for start, width in blocks:
-            part = F.shiftrightunsigned(fp, start).bitwiseAND(F.lit((1 << width) - 1).cast("long"))
-            key = F.shiftleft(key, width).bitwiseOR(part)
-        keys.append(key)
-    return F.array(*keys)
-
-
-def _length_bands(words: Column, min_similarity: float) -> Column:
-    """Two numbers for each line. Lines whose lengths allow them to be similar have one in common."""
-    least = 0.999 * min(max(min_similarity, 1e-9), 0.99)  # a little wider than needed, for rounding
-    band = F.floor(F.log(words) / -math.log(least))
-    return F.array(band, band + 1)
-
-
 def repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """``row, doc_id, line_no, group_id, kept`` for every line that has an equal or similar one.
 
@@ -112,9 +89,13 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """
     lines = stored(_lines(docs), "lines")
     size = F.octet_length("letters") / 2
-    prints = stored(lines.groupBy("id").agg(F.max("fp").alias("fp"), F.max(size).alias("words"), F.count(F.lit(1)).alias("n")), "line-prints")
-    near = stored(near_items(prints.select("id", "fp"), MAX_BITS))
-    texts = lines.select("id", "letters").join(sized(near), "id", "left_semi").groupBy("id").agg(F.first("letters").alias("letters"))
+    prints = stored(
+        lines.groupBy("id").agg(F.max("fp").alias("fp"), F.max(size.cast("int")).alias("size"), F.count(F.lit(1)).alias("n")), "line-prints"
+    )
+    least = 0.999 * min_similarity  # a little less than needed, for rounding
+    near = stored(near_members(prints.select("id", "fp", "size"), MAX_BITS, least), "near-lines")
+    texts = lines.select("id", "letters").join(sized(stored(near.select("id").distinct())), "id", "left_semi")
+    texts = texts.groupBy("id").agg(F.first("letters").alias("letters"))
     texts = stored(texts.select("id", F.decode("letters", "UTF-16BE").alias("letters")))
 
     def similar(pairs: DataFrame) -> DataFrame:
@@ -123,11 +104,9 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
         edits = F.expr("levenshtein(letters_a, letters_b, most)")  # -1 if there are more
         return stored(pairs.join(left, "a").join(right, "b").withColumn("most", most).where(edits >= 0).select("a", "b"))
 
-    # Only lines with a near fingerprint can be linked, so their buckets are far smaller.
-    bands = _length_bands(F.col("words"), min_similarity)
-    keys = F.flatten(F.transform(_block_keys(F.col("fp")), lambda key: F.transform(bands, lambda band: F.xxhash64(key, band))))
-    crowded = crowded_buckets(prints.join(sized(near), "id", "left_semi"), keys)
-    groups = linked_groups(crowded, MAX_BITS, similar).select("id", F.col("component").alias("group_id"))
+    first = F.min(F.struct("id", "fp")).over(Window.partitionBy("key"))
+    crowded = near.withColumn("first", first).select("*", F.col("first.id").alias("first_id"), F.col("first.fp").alias("first_fp"))
+    groups = linked_groups(stored(crowded.drop("first")), MAX_BITS, similar, least).select("id", F.col("component").alias("group_id"))
     repeated = prints.where("n > 1").select("id").join(groups, "id", "full").select("id", F.coalesce("group_id", "id").alias("group_id"))
     place = F.struct("doc_id", "row", "line_no")
     members = stored(lines.join(sized(stored(repeated)), "id").select("row", "doc_id", "line_no", "group_id"))
@@ -153,7 +132,7 @@ def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFra
     gone = repeated_lines(docs, min_similarity).where("NOT kept")
     gone = stored(gone.groupBy("row").agg(F.collect_set("line_no").alias("gone")), "dropped-lines")
     rows = docs.select(F.struct("*").alias("doc"), _row_key().alias("row"))  # so that no column names clash
-    joined = rows.join(sized(gone, 100_000), "row", "left")
+    joined = rows.join(sized(gone, 10_000), "row", "left")
     left = F.array_join(_without("gone", F.split("doc.text", "\n")), "\n")
     text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(left)
     columns = {"text": text.alias("text")}

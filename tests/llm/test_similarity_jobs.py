@@ -153,6 +153,20 @@ def test_near_items_are_exact_in_crowded_buckets(spark):
     assert {r.id for r in hamming.near_items(items, 3).collect()} == want and len(want) < len(prints) / 2
 
 
+def test_near_items_are_shuffled_once_and_found_without_python(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        items = stored(spark.createDataFrame([(1, 5), (2, 4)], "id long, fp long"))
+        plan = hamming.near_items(items, 3)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert "ReusedExchange" in plan and "Arrow" not in plan
+
+
 def test_rare_shingles_are_stored_once(spark, monkeypatch):
     tables = []
     monkeypatch.setattr(jaccard_join, "stored", lambda df, name="step": tables.append((name, dict(df.dtypes).values())) or stored(df, name))
