@@ -31,6 +31,7 @@ from setlens.storage import new_run_dir
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PACKED = PIECES + ", sequence_id long, offset long"
 SHARD = 2048
+COMMON = 1024
 K1, B = 1.2, 0.75
 
 
@@ -109,26 +110,40 @@ def _id_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 class InvertedIndex:
-    """BM25 postings of one shard, with frequencies of the whole corpus."""
+    """BM25 postings of one shard, with frequencies of the whole corpus.
+
+    The ``COMMON`` ids that most texts hold have a row of impacts for all texts instead of postings.
+    """
 
     def __init__(self, rests: pa.Array, weights: np.ndarray, mean_length: float):
         ids, texts, counts, self.lengths = _distinct_ids(rests)
         norm = K1 * (1 - B + B * self.lengths / mean_length)
-        self._texts = texts
-        self._impacts = weights[ids] * counts * (K1 + 1) / (counts + norm[texts])
-        new = np.flatnonzero(np.diff(ids, prepend=-1))
-        sizes = np.diff(new, append=len(ids))
-        term = np.cumsum(np.diff(ids, prepend=-1) != 0) - 1
-        by_text = np.argsort(texts, kind="stable")
+        impacts = weights[ids] * counts * (K1 + 1) / (counts + norm[texts])
+        new = np.diff(ids, prepend=-1) != 0
+        starts = np.flatnonzero(new)
+        sizes = np.diff(starts, append=len(ids))
+        order = np.argsort(-sizes, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        term = place[np.cumsum(new) - 1]  # terms are numbered from the most common one
+        common = term < COMMON
+        self._rows = np.zeros((min(COMMON, len(order)), len(self.lengths)))
+        self._rows[term[common], texts[common]] = impacts[common]
+        self._postings = [(texts[a : a + n], impacts[a : a + n]) for a, n in zip(starts[order[COMMON:]], sizes[order[COMMON:]])]
+        by_text = np.lexsort((term, texts))
         self._terms = term[by_text]
         self._term_starts = np.searchsorted(texts[by_text], np.arange(len(self.lengths) + 1))
-        self._starts, self._sizes = new, sizes
 
     def scores(self, text: int) -> np.ndarray:
         """The BM25 score of every text of the shard for the ids of ``text``."""
-        terms = self._terms[self._term_starts[text] : self._term_starts[text + 1]]
-        at = gather(np.arange(len(self._texts)), self._starts[terms], self._sizes[terms])
-        return np.bincount(self._texts[at], self._impacts[at], minlength=len(self.lengths))
+        scores = np.zeros(len(self.lengths))
+        for term in self._terms[self._term_starts[text] : self._term_starts[text + 1]].tolist():
+            if term < COMMON:
+                scores += self._rows[term]
+            else:
+                texts, impacts = self._postings[term - COMMON]
+                scores[texts] += impacts
+        return scores
 
 
 def fill_windows(index: InvertedIndex, window: int) -> Iterator[tuple[int, int, int, int, int]]:

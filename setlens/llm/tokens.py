@@ -3,7 +3,7 @@
 Byte-level BPE works on each pre-token alone, and a space that has no white
 space on both sides always starts a new pre-token. So such a text is split at
 its spaces, each distinct word is encoded once, and the ids are put together
-in text order. The result equals encoding the whole text. Texts that hold a
+in text order. A line break between two words is a pre-token of its own. The result equals encoding the whole text. Texts that hold a
 special token's string, or white space on both sides of a space, are encoded
 whole, as are all texts of tokenizers that are not plain byte-level BPE.
 """
@@ -94,9 +94,9 @@ class TextEncoder:
         words = lists.flatten()
         coded = words.dictionary_encode()
         codes = coded.indices.to_numpy().astype(np.int64)
-        distinct = coded.dictionary.to_pylist()
+        distinct = _strings(coded.dictionary)
         packed = self._ids(distinct, " ", self._inner)
-        packed += self._ids(words.take(pa.array(first)).to_pylist(), "", self._first)
+        packed += self._ids(_strings(words.take(pa.array(first))), "", self._first)
         codes[first] = len(distinct) + np.arange(len(first))
         table = np.frombuffer(b"".join(packed), np.uint32)
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
@@ -109,20 +109,36 @@ class TextEncoder:
         out = list(map(known.get, words))
         for i, found in enumerate(out):
             if found is None:
-                word = words[i]
-                letters = word.rstrip(_MARKS)
-                if letters.isalpha():  # one pre-token, and another one for the marks behind it
-                    found = known.get(letters) or self._one(before + letters)
-                    if letters != word:
-                        found += self._marks(word[len(letters) :])
-                else:
-                    found = array("I", self._tokenizer.encode(before + word, add_special_tokens=False).ids).tobytes()
-                out[i] = found
-                if self._free_bytes > 0 and len(word) < 64:
-                    known[word] = found
-                    self._free_bytes -= len(word) + len(found) + _ENTRY
+                out[i] = self._new(words[i], before, known)
         return out
 
+    def _new(self, word: str, before: str, known: dict[str, bytes]) -> bytes:
+        found = self._plain(word, before, known)
+        if found is None and "\n" in word:
+            first, *others = word.split("\n")
+            lines = [self._plain(first, before, known), *(self._plain(x, "", self._first) for x in others)]
+            found = None if None in lines else self._marks("\n").join(lines)
+        if found is None:
+            found = array("I", self._tokenizer.encode(before + word, add_special_tokens=False).ids).tobytes()
+            self._keep(word, found, known)
+        return found
+
+    def _plain(self, word: str, before: str, known: dict[str, bytes]) -> bytes | None:
+        """The ids of letters, which are one pre-token, and of the marks behind them, another one; else None."""
+        letters = word.rstrip(_MARKS)
+        if not letters.isalpha():
+            return None
+        found = known.get(letters)
+        if found is None:
+            found = self._one(before + letters)
+            self._keep(letters, found, known)
+        return found if letters == word else found + self._marks(word[len(letters) :])
+
+    def _keep(self, word: str, found: bytes, known: dict[str, bytes]) -> None:
+        if self._free_bytes > 0 and len(word) < 64:
+            known[word] = found
+            self._free_bytes -= len(word) + len(found) + _ENTRY
+
     def _one(self, token: str) -> bytes:
         """The ids of a single pre-token."""
         written = token.encode().decode("latin-1").translate(self._letters)
@@ -136,6 +152,11 @@ class TextEncoder:
         return self._tails[marks]
 
 
+def _strings(texts: pa.Array) -> list[str]:
+    """The texts as a list, several times faster than ``to_pylist``."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
     """One encoder for each file and Python process, so that tasks share what it knows."""

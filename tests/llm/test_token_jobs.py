@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from setlens.llm import length_histogram, packing, token_files
 from setlens.llm.elias_fano import EliasFano
-from setlens.llm.tokens import default_tokenizer, encoder
+from setlens.llm.tokens import TextEncoder, default_tokenizer, encoder
 
 # made-up texts with odd white space, marks and a special token's string
 TEXTS = ["", None, "  a  b   c ", "x\n \n y", "a<|endoftext|> b", "don't 's it's", "  ", "日本 語 12ab", "ab,. cd,'s x.' ..", "word " * 3000]
@@ -77,6 +77,29 @@ def test_packing_places_every_id_once(docs):
         assert sum(n for _, n in places) <= 64
 
 
+def test_words_are_encoded_once_with_any_marks_and_line_breaks():
+    encode = TextEncoder(default_tokenizer())
+    texts = ["one two, two. two\none two!", "a two.\none,\ntwo \n two\n", "1\n2 two\n3"]
+    ids, counts = encode.encode(pa.array(texts))
+    assert ids.tolist() == [x for text in texts for x in plain(text)] and counts.tolist() == [len(plain(text)) for text in texts]
+    assert [x for x in encode._inner if x.startswith("two") and x.rstrip(",.!") != x] == []
+    assert "two\none" not in encode._inner
+
+
+@pytest.mark.parametrize("common", [0, 3, 1024])
+def test_neighbour_scores(monkeypatch, common):
+    monkeypatch.setattr(packing, "COMMON", common)
+    rests = [[5, 5, 7], [7, 9, 2], [5, 2, 2, 2], [1], [7, 5, 5]]
+    weights, mean = np.arange(10) / 7, 2.5
+    index = packing.InvertedIndex(pa.array([np.array(x, np.uint32).tobytes() for x in rests]), weights, mean)
+    for i, seed in enumerate(rests):
+        expected = []
+        for text in rests:
+            norm = packing.K1 * (1 - packing.B + packing.B * len(text) / mean)
+            expected.append(sum(weights[x] * text.count(x) * (packing.K1 + 1) / (text.count(x) + norm) for x in set(seed) & set(text)))
+        assert np.allclose(index.scores(i), expected)
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert token_files.token_file_round_trip(none, default_tokenizer()).count() == 0
