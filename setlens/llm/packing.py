@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setlens.llm.batches import gather, slices
+from setlens.llm.batches import gather, slices, small_batches
 from setlens.llm.tokens import encoder
 from setlens.storage import new_run_dir
 
@@ -223,7 +223,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 1024, end_id:
     spark = docs.sparkSession
     path = new_run_dir(spark, "packing")
     schema = PIECES + ", rest binary, rare long, next_rare long"
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_cut(tokenizer, window, end_id), schema).write.parquet(path)
+    with small_batches(spark):
+        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_cut(tokenizer, window, end_id), schema).write.parquet(path)
     cut = spark.read.schema(schema).parquet(path)
     rests = cut.where("rest IS NOT NULL")
     counted = rests.select("rest").mapInArrow(_id_frequencies, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))

@@ -6,9 +6,11 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from setlens.llm import length_histogram, packing, token_files
+from setlens.llm.batches import small_batches
 from setlens.llm.elias_fano import EliasFano
 from setlens.llm.tokens import TextEncoder, default_tokenizer, encoder
 
@@ -77,6 +79,17 @@ def test_packing_places_every_id_once(docs):
         assert sum(n for _, n in places) <= 64
 
 
+def test_long_texts_come_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.nbytes]})
+
+    texts = spark.range(0, 1500, numPartitions=1).select(F.repeat(F.lit("x"), 20_000).alias("text"))
+    with small_batches(spark):
+        found = [r.n for r in texts.mapInArrow(sizes, "n long").collect()]
+    assert sum(found) > 30_000_000 and max(found) < 5_000_000
+
+
 def test_words_are_encoded_once_with_any_marks_and_line_breaks():
     encode = TextEncoder(default_tokenizer())
     texts = ["one two, two. two\none two!", "a two.\none,\ntwo \n two\n", "1\n2 two\n3"]
