top_similar_artists: skip rare artists that cannot be among the nearest

Symptom: Finding each popular artist's nearest others spilled 1315 MB to disk on 0.09 GB of input, because each task counted common listeners for millions of artist pairs at once.
Evidence: The self-join on listeners made 144 million rows there, most of them with rarely heard artists; that stage took 204 of the query's task seconds and wrote 817 MB of partial counts.
Fix: Compare popular artists with each other first, each pair once; a rarer artist is then counted only if its size still allows it to be as near as the last of those found.
Effect: at 1 GB of input CPU 1816 -> 495 s, shuffle 4.98 -> 0.97 GB, spill 2.88 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 121 -> 10 s, peak JVM execution memory of a task 1024 -> 237 MB; at 6 GB of input CPU 10032 -> 1758 s, shuffle 35.55 -> 6.22 GB, spill 26.16 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 326 -> 12 s, peak JVM execution memory of a task 2089 -> 353 MB; with hot keys, at 1 GB of input CPU 1247 -> 417 s, shuffle 4.35 -> 0.85 GB, spill 2.44 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 71 -> 8 s, peak JVM execution memory of a task 1024 -> 237 MB.

@@ -132,6 +132,18 @@ def head_pair_signature_distances(
     return pairs.select("artist_a", "artist_b", signature_distance(F.col("_sa"), F.col("_sb"), n).alias("distance"))
 
 
+def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+    """The ``k`` rows of each ``_src`` with the smallest distance, ties by neighbour name, with their ``rank``."""
+    w = Window.partitionBy("_src").orderBy(F.col("distance").asc(), F.col("neighbor").asc())
+    return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+def _pair_distances(shared: DataFrame) -> DataFrame:
+    """``_src, neighbor, distance`` from a row for each member that two sets share, ``_ns`` and ``_nn`` being their sizes."""
+    common = shared.groupBy("_src", "neighbor", (F.col("_ns") + F.col("_nn")).alias("_both")).agg(F.count(F.lit(1)).alias("_c"))
+    return common.select("_src", "neighbor", jaccard_distance(F.col("_c"), F.col("_both") - F.col("_c")).alias("distance"))
+
+
 def top_neighbors(
     df: DataFrame, item: str, member: str, min_fraction: float = 0.05, k: int = 5
 ) -> DataFrame:
@@ -139,28 +151,27 @@ def top_neighbors(
     popular item by exact distance, ties by neighbour name.
 
     Candidates are all items sharing a member with the source, found by a join
-    on the member. The rank filter lets Spark keep only ``k`` rows per source
-    in each task before the shuffle (a window group limit).
+    on the member. Popular items are compared with each other first, each pair
+    once. A rarer item is at least as far away as it would be with all its members
+    in the source's set. If that is farther than the source's ``k``-th popular
+    neighbour, the two are never counted. Rarer items are most of all items, so
+    this keeps most pairs out of the aggregation.
     """
-    edges, all_counts, heads = _heads(df, item, member, min_fraction)
-    counts = all_counts.select(F.col(item).alias("neighbor"), F.col("n_users").alias("_nn"))
-    src = edges.join(heads.select(item), item, "left_semi").select(F.col(item).alias("_src"), F.col(member).alias("_m"))
-    cand = edges.select(F.col(item).alias("neighbor"), F.col(member).alias("_m"))
-    common = (
-        src.join(cand, "_m").where(F.col("_src") != F.col("neighbor")).groupBy("_src", "neighbor").agg(
-            F.count(F.lit(1)).alias("_c")
-        )
-    )
-    scored = (
-        common.join(heads.select(F.col(item).alias("_src"), F.col("n_users").alias("_ns")), "_src")
-        .join(counts, "neighbor")
-        .withColumn("distance", jaccard_distance(F.col("_c"), F.col("_ns") + F.col("_nn") - F.col("_c")))
+    edges, counts, heads = _heads(df, item, member, min_fraction)
+    src = edges.join(heads, item).select(F.col(item).alias("_src"), F.col("n_users").alias("_ns"), F.col(member).alias("_m"))
+    popular = src.select(F.col("_src").alias("neighbor"), F.col("_ns").alias("_nn"), "_m")
+    once = _pair_distances(src.join(popular, "_m").where(F.col("_src") < F.col("neighbor")))
+    turned = once.select(F.col("neighbor").alias("_src"), F.col("_src").alias("neighbor"), "distance")
+    near = _nearest(once.unionByName(turned), k)
+
+    reach = near.where(F.col("rank") == k).select("_src", F.col("distance").alias("_reach"))
+    rare = edges.join(counts.join(heads, item, "left_anti"), item).select(
+        F.col(item).alias("neighbor"), F.col("n_users").alias("_nn"), F.col(member).alias("_m")
     )
-    w = Window.partitionBy("_src").orderBy(F.col("distance").asc(), F.col("neighbor").asc())
-    return (
-        scored.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select(F.col("_src").alias(item), F.col("rank").cast("int"), "neighbor", "distance")
+    within = F.col("_reach").isNull() | (jaccard_distance(F.col("_nn"), F.col("_ns")) <= F.col("_reach"))
+    others = _pair_distances(src.join(reach, "_src", "left").join(rare, "_m").where(within))
+    return _nearest(near.drop("rank").unionByName(others), k).select(
+        F.col("_src").alias(item), F.col("rank").cast("int"), "neighbor", "distance"
     )
 
 

@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -127,6 +128,32 @@ def test_top_neighbors_match_brute_force(spark):
     assert got == want
 
 
+def test_top_neighbors_with_many_rare_items(spark):
+    draw = random.Random(3)
+    sets_ = {f"i{i}": {f"m{int(60 * draw.random() ** 2)}" for _ in range(draw.choice([1, 2, 4, 8, 40]))} for i in range(80)}
+    rows = [(i, m) for i, ms in sets_.items() for m in sorted(ms)]
+    edges = spark.createDataFrame(rows + rows[::3] + [("i1", None), (None, "m1"), ("nobody", None)], "item string, member string")
+    n_members = len(set().union(*sets_.values()))
+    want = set()
+    for s in (s for s in sets_ if len(sets_[s]) * 5 >= n_members):
+        near = sorted((1 - len(sets_[s] & sets_[o]) / len(sets_[s] | sets_[o]), o) for o in sets_ if o != s and sets_[s] & sets_[o])
+        want |= {(s, rank, o, d) for rank, (d, o) in enumerate(near[:4], 1)}
+    assert {tuple(r) for r in similarity.top_neighbors(edges, "item", "member", 0.2, k=4).collect()} == want
+
+
+def test_a_rare_neighbor_as_near_as_the_last_popular_one_wins_by_name(spark):
+    ten = [f"m{i}" for i in range(10)]
+    edges = edges_of(spark, {"P": ten, "Z": ten + [f"z{i}" for i in range(10)], "A": ten[:5], "B": ten[:4]})
+    got = {r["item"]: (r["neighbor"], r["distance"]) for r in similarity.top_neighbors(edges, "item", "member", 0.3, k=1).collect()}
+    assert got == {"P": ("A", 0.5), "Z": ("P", 0.5)}
+
+
+def test_rare_items_out_of_reach_are_dropped_before_counting(spark):
+    found = similarity.top_neighbors(edges_of(spark, MAPPING), "item", "member", 0.2, k=2)
+    joins = [x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in x]
+    assert any("_reach" in x and "_m#" in x for x in joins)
+
+
 def test_all_pairs_search_recall_and_precision(spark, sf001):
     plays = listening.plays(spark, sf001)
     found = {(r["artist_a"], r["artist_b"]): r["distance"] for r in listening.all_pairs_similar_artists(spark, sf001).collect()}
