@@ -125,7 +125,7 @@ def refine_seed_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clustering.refine_clusters(listening.artist_signatures(spark, folder), center_signatures(spark, folder), ITEM)
 
 
-def recommend(plays: DataFrame, centers: DataFrame, k: int) -> DataFrame:
+def recommend(plays: DataFrame, centers: DataFrame, k: int, n_plays: str | None = None) -> DataFrame:
     """Up to ``k`` artists per user of ``plays`` from the clusters of the artists they play.
 
     A candidate is an artist the user has not played, in a cluster of one the
@@ -136,16 +136,21 @@ def recommend(plays: DataFrame, centers: DataFrame, k: int) -> DataFrame:
     spreads a large cluster over all tasks. The rank filter uses the largest such
     bound as a literal, which lets Spark keep only that many artists per cluster
     in each task before the shuffle.
+
+    A row of ``plays`` is one play, or as many as its column ``n_plays`` says. The
+    plays are read once, and what later steps share is stored.
     """
-    signatures = minhash_signatures(plays, ITEM, MEMBER, COMPAT)
+    total = F.sum(n_plays) if n_plays else F.count(F.lit(1))
+    user_artist = stored(plays.groupBy(MEMBER, ITEM).agg(total.alias("_plays")), "played-artists")
+    signatures = minhash_signatures(user_artist, ITEM, MEMBER, COMPAT)
     assigned = clustering.assign_clusters(signatures, clustering.center_signatures(centers, COMPAT, MEMBER), ITEM)
-    assigned = assigned.where(F.col("cluster_id").isNotNull()).select(ITEM, "cluster_id")
-    user_artist = plays.groupBy(MEMBER, ITEM).agg(F.count(F.lit(1)).alias("_plays"))
+    assigned = stored(assigned.where(F.col("cluster_id").isNotNull()).select(ITEM, "cluster_id"), "assigned-artists")
     listeners = user_artist.groupBy(ITEM).agg(F.count(F.lit(1)).alias("_pop"))
-    user_cluster = (
+    user_cluster = stored(
         user_artist.join(assigned, ITEM)
         .groupBy(MEMBER, "cluster_id")
-        .agg(F.sum("_plays").alias("score"), F.count(F.lit(1)).alias("_played"))
+        .agg(F.sum("_plays").alias("score"), F.count(F.lit(1)).alias("_played")),
+        "played-clusters",
     )
     bound = (user_cluster.agg(F.max("_played")).first()[0] or 0) + k
     by_pop = Window.partitionBy("cluster_id").orderBy(F.col("_pop").desc(), F.col(ITEM))
@@ -155,7 +160,9 @@ def recommend(plays: DataFrame, centers: DataFrame, k: int) -> DataFrame:
         .where(F.col("_rank") <= F.lit(bound))
     )
     asked = user_cluster.withColumn("_rank", F.explode(F.sequence(F.lit(1), (F.col("_played") + k).cast("int"))))
-    cand = asked.join(ranked, ["cluster_id", "_rank"]).join(user_artist.select(MEMBER, ITEM), [MEMBER, ITEM], "left_anti")
+    # Packed as files, these tables look small enough to send whole to every task, but they are not.
+    played = user_artist.select(MEMBER, ITEM).hint("merge")
+    cand = asked.join(ranked.hint("merge"), ["cluster_id", "_rank"]).join(played, [MEMBER, ITEM], "left_anti")
     w = Window.partitionBy(MEMBER).orderBy(F.col("score").desc(), F.col("_pop").desc(), F.col(ITEM))
     return (
         cand.withColumn("rank", F.row_number().over(w))
@@ -203,8 +210,16 @@ def count_hits(plays: DataFrame, recommended: DataFrame, split_at: Column, k: in
 
 
 def backtest_recommendations(plays: DataFrame, centers: DataFrame, split_at: Column, k: int = 10) -> DataFrame:
-    """:func:`count_hits` of the cluster recommendations made from the plays before ``split_at``."""
-    return count_hits(plays, recommend(plays.where(F.col("played_at") < split_at), centers, k), split_at, k)
+    """:func:`count_hits` of the cluster recommendations made from the plays before ``split_at``.
+
+    Both need only how often each user played an artist before and after that time, so the plays are read once.
+    """
+    known = F.col("played_at") < split_at
+    counted = plays.groupBy(MEMBER, ITEM, known.alias("_known")).agg(
+        F.min("played_at").alias("played_at"), F.count(F.lit(1)).alias("_n")
+    )
+    counted = stored(counted.drop("_known"), "counted-plays")
+    return count_hits(counted, recommend(counted.where(known), centers, k, "_n"), split_at, k)
 
 
 def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,3 +67,33 @@ def test_backtest_matches_a_plain_count(spark, sf0001):
         if new:
             want.append((user, len(new), len(recommended[user] & new), len(new.intersection(top))))
     assert got == sorted(want) and got
+
+
+def small_backtest(spark, plays):
+    centers = spark.createDataFrame([("c1", ["ann", "bob"]), ("c2", ["cy"])], "cluster_id string, members array<string>")
+    return clusters.backtest_recommendations(plays, centers, F.lit("2025-06-01T00:00:00Z").cast("timestamp"), k=2)
+
+
+def test_backtest_of_repeated_plays_and_missing_values(spark):
+    old, new = "2025-01-01T00:00:00Z", "2025-07-01T00:00:00Z"
+    rows = [
+        ("ann", "A", old), ("ann", "A", old), ("ann", "A", new), ("ann", "B", new), ("ann", "B", new),
+        ("bob", "A", old), ("bob", "B", old), ("bob", None, old), ("bob", None, new), ("bob", "C", None),
+        ("cy", "C", old), ("cy", "A", None), (None, "C", old), (None, "A", new), ("dee", "A", new),
+    ]
+    plays = spark.createDataFrame(rows, "user_id string, artist_name string, played_at string")
+    got = small_backtest(spark, plays.withColumn("played_at", F.col("played_at").cast("timestamp"))).collect()
+    # A missing name always counts as new. C and the missing name come before B among the widely heard artists.
+    assert sorted(tuple(r) for r in got) == [("ann", 1, 1, 0), ("bob", 1, 0, 0)]
+
+
+def test_backtest_reads_the_plays_once(spark, sf0001):
+    plays, read = listening.listens(spark, sf0001).select("user_id", "artist_name", "played_at"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert small_backtest(spark, plays.mapInArrow(counted, plays.schema)).collect()
+    assert read.value == plays.count()
