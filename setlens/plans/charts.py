weekly_artist_charts: clean and count the plays once, not twice

Symptom: The weekly charts wrote 764 MB of shuffle data for 0.09 GB of input.
Evidence: Looking up last week's rank joined the charts to themselves, and Spark planned both sides from the raw plays, so the 242 MB shuffle that merges repeated plays and all that follows it ran twice.
Fix: Take the rank of the week before from the artist's previous chart row with a window over the finished charts, which have at most 100 rows a week.
Effect: at 1 GB of input CPU 1163 -> 757 s, shuffle 9.67 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.69 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 612 -> 612 MB; at 6 GB of input CPU 4660 -> 2506 s, shuffle 40.15 -> 24.11 GB, spill 9.00 -> 4.49 GB, read 19.05 -> 10.15 GB, longest task 146 -> 123 s, peak JVM execution memory of a task 6912 -> 9530 MB; with hot keys, at 1 GB of input CPU 1086 -> 612 s, shuffle 9.18 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 1.66 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 646 -> 646 MB.

@@ -76,10 +76,11 @@ def weekly_charts(plays: DataFrame, length: int = CHART_LENGTH) -> DataFrame:
     counted = by_user.groupBy("week_start", "artist_name").agg(F.count("user_id").alias("n_users"), F.sum("n").alias("n_plays"))
     order = Window.partitionBy("week_start").orderBy(F.desc("n_users"), F.desc("n_plays"), "artist_name")
     charts = counted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= length)
-    before = charts.select(F.date_add("week_start", 7).alias("week_start"), "artist_name", F.col("rank").alias("previous_rank"))
-    return charts.join(before, ["week_start", "artist_name"], "left").select(
-        "week_start", "rank", "artist_name", "n_users", "n_plays", "previous_rank"
-    )
+    # Charts are short, so an artist's weeks are put in order instead of joining all charts to themselves.
+    last = Window.partitionBy("artist_name").orderBy("week_start")
+    week_before = F.lag("week_start").over(last) == F.date_sub("week_start", 7)
+    previous = F.when(F.col("artist_name").isNotNull() & week_before, F.lag("rank").over(last))
+    return charts.select("week_start", "rank", "artist_name", "n_users", "n_plays", previous.alias("previous_rank"))
 
 
 def clean_play_log_job(spark: SparkSession, folder: str) -> DataFrame:
